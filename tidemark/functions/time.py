@@ -1,0 +1,26 @@
+"""Time conversions.  Event times arrive as epoch seconds or milliseconds."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def seconds_ts(col: Column | str) -> Column:
+    """Epoch seconds to a UTC timestamp."""
+    return F.timestamp_seconds(F.col(col) if isinstance(col, str) else col)
+
+
+def millis_ts(col: Column | str) -> Column:
+    """Epoch milliseconds to a UTC timestamp."""
+    return F.timestamp_millis(F.col(col) if isinstance(col, str) else col)
+
+
+def micros(col: Column | str) -> Column:
+    """A timestamp as microseconds since the epoch (a long)."""
+    return F.unix_micros(F.col(col) if isinstance(col, str) else col)
+
+
+def floor_to(col: Column, step: int) -> Column:
+    """Largest multiple of ``step`` not above ``col`` (integers)."""
+    return F.floor(col / F.lit(step)).cast("long") * F.lit(step)
