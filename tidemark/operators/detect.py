@@ -4,6 +4,7 @@ rising water levels."""
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import Any, Tuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -159,7 +160,7 @@ def _chunk_transitions(delay: int, chunk: int):
     is 'nothing armed' or one of ``delay`` deadlines.
     """
 
-    def run(key, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(key: Tuple[Any, ...], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sensor, ck = key[0], int(key[1])
         start = ck * chunk
         states: list[int | None] = [None] + [start + i for i in range(delay)]
