@@ -26,6 +26,7 @@ from dataclasses import dataclass
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tidemark.session import shuffle_partitions
 
@@ -67,13 +68,17 @@ def range_buckets(df: DataFrame, order_col: str, n_buckets: int | None = None) -
     return bucketizer.transform(df.withColumn("_o", key)).drop("_o")
 
 
-def _surrogates(keys: list[str]) -> tuple[dict[str, Column], list[str]]:
-    """Non-null stand-ins for possibly-null keys, so joins stay equi-joins."""
+def _surrogates(df: DataFrame, keys: list[str]) -> tuple[dict[str, Column], list[str]]:
+    """Non-null stand-ins for possibly-null keys: a null flag plus the value
+    with nulls replaced by the type's zero, so joins stay plain equi-joins
+    and the later window reuses the join's partitioning."""
+    types = {f.name: f.dataType for f in df.schema.fields}
     cols: dict[str, Column] = {}
     names: list[str] = []
     for i, k in enumerate(keys):
+        zero = F.lit("") if isinstance(types[k], StringType) else F.lit(0)
         cols[f"_kn{i}"] = F.col(k).isNull()
-        cols[f"_kv{i}"] = F.col(k)
+        cols[f"_kv{i}"] = F.coalesce(F.col(k), zero.cast(types[k]))
         names += [f"_kn{i}", f"_kv{i}"]
     return cols, names
 
@@ -143,7 +148,7 @@ def running(
         if a.kind not in _KINDS:
             raise ValueError(f"unknown running aggregate {a.kind!r}")
     cols = list(df.columns)
-    sur, sur_names = _surrogates(keys)
+    sur, sur_names = _surrogates(df, keys)
     vals = {f"_v{i}": (a.expr if a.expr is not None else F.lit(1)) for i, a in enumerate(aggs)}
     base = range_buckets(df.withColumns({**sur, **vals}), order[0], n_buckets)
 
