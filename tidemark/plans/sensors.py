@@ -79,7 +79,7 @@ def partition_by_key(spark: SparkSession, base: str, num_partitions: int | None
 
 
 PARTITION_BY_KEY_SQL = """
-SELECT id, epoch_s, vc, seq, arrival_ts::TIMESTAMP AS arrival_ts FROM sensor_readings
+SELECT id, epoch_s, vc, seq, make_timestamp(epoch_us(arrival_ts)) AS arrival_ts FROM sensor_readings
 """
 
 
