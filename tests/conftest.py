@@ -4,11 +4,18 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import SparkSession
 
 
+# Collected timestamps are rendered in the process's zone; pin it to UTC so
+# they compare with the reference SQL's UTC wall-clock values.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
+
 def data_root() -> str:
     """Folder holding sf0.001, sf0.01 and sf0.1, from TEST_DATA_DIR."""
     root = os.environ.get("TEST_DATA_DIR")

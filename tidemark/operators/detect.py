@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from typing import Any, Tuple
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -141,13 +142,18 @@ _TRANSITIONS = T.StructType(
         T.StructField("id", T.StringType()),
         T.StructField("_chunk", T.LongType()),
         T.StructField("in_state", T.IntegerType()),
-        T.StructField("out_deadline", T.LongType()),
-        T.StructField("alerts", T.ArrayType(T.LongType())),
+        T.StructField("kind", T.StringType()),
+        T.StructField("value", T.LongType()),
     ]
 )
 
-_ALERTS = T.StructType(
-    [T.StructField("id", T.StringType()), T.StructField("armed", T.LongType())]
+_PICKS = T.StructType(
+    [
+        T.StructField("id", T.StringType()),
+        T.StructField("_chunk", T.LongType()),
+        T.StructField("in_state", T.IntegerType()),
+        T.StructField("armed", T.LongType()),
+    ]
 )
 
 
@@ -157,14 +163,16 @@ def _chunk_transitions(delay: int, chunk: int):
     A timer armed before the chunk either expired before it (and fires on
     the chunk's first reading, which the composing step handles) or has a
     deadline in the chunk's first ``delay`` seconds: so the entering state
-    is 'nothing armed' or one of ``delay`` deadlines.
+    is 'nothing armed' (-1) or one of ``delay`` deadline offsets.  Emits an
+    'exit' row per entering state (the deadline armed at the chunk's end,
+    or null) and an 'alert' row per timer fired inside the chunk.
     """
 
     def run(key: Tuple[Any, ...], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sensor, ck = key[0], int(key[1])
         start = ck * chunk
         states: list[int | None] = [None] + [start + i for i in range(delay)]
-        alerts: list[list[int]] = [[] for _ in states]
+        fired: list[tuple[int, int]] = []
         prev = None
         for pdf in batches:
             if pdf.empty:
@@ -177,7 +185,7 @@ def _chunk_transitions(delay: int, chunk: int):
                 falling = vc < prev
                 for s, d in enumerate(states):
                     if d is not None and t > d:
-                        alerts[s].append(d - delay)
+                        fired.append((s - 1, d - delay))
                         d = None
                     if falling:
                         d = None
@@ -185,40 +193,61 @@ def _chunk_transitions(delay: int, chunk: int):
                         d = t + delay
                     states[s] = d
                 prev = vc
-        yield pd.DataFrame(
-            {
-                "id": [sensor] * len(states),
-                "_chunk": [ck] * len(states),
-                "in_state": list(range(-1, delay)),
-                "out_deadline": pd.array(states, dtype="Int64"),
-                "alerts": alerts,
-            }
-        )
+            if len(fired) > 10_000:
+                yield _transition_frame(sensor, ck, [], fired)
+                fired = []
+        yield _transition_frame(sensor, ck, states, fired)
 
     return run
 
 
+def _transition_frame(sensor, ck, states, fired) -> pd.DataFrame:
+    exits = [(s - 1, "exit", d) for s, d in enumerate(states)]
+    alerts = [(s, "alert", a) for s, a in fired]
+    rows = exits + alerts
+    return pd.DataFrame(
+        {
+            "id": [sensor] * len(rows),
+            "_chunk": [ck] * len(rows),
+            "in_state": [r[0] for r in rows],
+            "kind": [r[1] for r in rows],
+            "value": pd.array([r[2] for r in rows], dtype="Int64"),
+        }
+    )
+
+
 def _compose(delay: int, chunk: int):
     """Walk one sensor's chunks in order, picking each chunk's real entering
-    state from the previous chunk's exit, and emit the alerts."""
+    state from the previous chunk's exit.  Emits one 'pick' row per chunk
+    (armed null) and the alerts of timers that expired between chunks or
+    at the end of input.  Sees only exit rows: a few per chunk."""
 
-    def run(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def run(key: Tuple[Any, ...], pdf: pd.DataFrame) -> pd.DataFrame:
         sensor = key[0]
-        table = {(int(r.chunk), int(r.in_state)): r for r in pdf.rename(columns={"_chunk": "chunk"}).itertuples()}
-        armed: list[int] = []
+        exits = {
+            (int(c), int(s)): (None if pd.isna(v) else int(v))
+            for c, s, v in zip(pdf["_chunk"], pdf["in_state"], pdf["value"])
+        }
+        rows: list[tuple] = []
         deadline = None
-        for ck in sorted({int(c) for c in pdf["_chunk"]}):
+        for ck in sorted({c for c, _ in exits}):
             start = ck * chunk
             if deadline is not None and deadline < start:
-                armed.append(deadline - delay)
+                rows.append((None, None, deadline - delay))
                 deadline = None
             state = -1 if deadline is None else deadline - start
-            row = table[(ck, state)]
-            armed.extend(int(a) for a in row.alerts)
-            deadline = None if pd.isna(row.out_deadline) else int(row.out_deadline)
+            rows.append((ck, state, None))
+            deadline = exits[(ck, state)]
         if deadline is not None:
-            armed.append(deadline - delay)
-        return pd.DataFrame({"id": [sensor] * len(armed), "armed": armed})
+            rows.append((None, None, deadline - delay))
+        return pd.DataFrame(
+            {
+                "id": [sensor] * len(rows),
+                "_chunk": pd.array([r[0] for r in rows], dtype="Int64"),
+                "in_state": pd.array([r[1] for r in rows], dtype="Int32"),
+                "armed": pd.array([r[2] for r in rows], dtype="Int64"),
+            }
+        )
 
     return run
 
@@ -256,10 +285,23 @@ def rising_alerts(readings: DataFrame, delay: int = 5, chunk: int = 3600) -> Dat
         .repartition("id", "_chunk")
         .sortWithinPartitions("id", "_chunk", "epoch_s", "seq")
     )
+    # Small (a few rows per sensor and chunk) and read twice below: keep it
+    # rather than simulate the chunks twice.
     transitions = ordered.groupBy("id", "_chunk").applyInPandas(
         _chunk_transitions(delay, chunk), schema=_TRANSITIONS
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    picks = (
+        transitions.where(F.col("kind") == "exit")
+        .groupBy("id")
+        .applyInPandas(_compose(delay, chunk), schema=_PICKS)
+    )
+    between = picks.where(F.col("armed").isNotNull()).select("id", "armed")
+    inside = (
+        transitions.where(F.col("kind") == "alert")
+        .join(picks.where(F.col("in_state").isNotNull()), ["id", "_chunk", "in_state"], "left_semi")
+        .select("id", F.col("value").alias("armed"))
     )
-    alerts = transitions.groupBy("id").applyInPandas(_compose(delay, chunk), schema=_ALERTS)
+    alerts = between.unionByName(inside)
     return alerts.select(
         "id",
         F.timestamp_seconds("armed").alias("armed_ts"),

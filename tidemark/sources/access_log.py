@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.parse import strip_one_cr
 
 TIME_FORMAT = "dd/MM/yyyy:HH:mm:ss"
-TIME_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIME_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _fields(line: Column) -> Column:
