@@ -6,19 +6,20 @@ vectorised through Arrow batches and every runtime streams its input:
 
 * ``map_column``: a pandas scalar function over whole column batches.
 * ``rich_map``: per-task set-up and tear-down around a batch iterator.
-* ``flat_map``: a Python table function joined laterally to its input.
+* ``flat_map``: an Arrow table function fed whole record batches.
 * ``aggregate``: an accumulator merged in two phases; the merge step of a
   key sees at most one partial per input partition.
 * ``keyed_process`` / ``co_process``: user code per key with state and
-  event-time timers, fed the key's rows in order as a stream of batches
-  (a secondary sort), so a large key never has to fit in memory.
+  event-time timers, fed each partition's rows sorted by key and order
+  (a secondary sort) as a stream of batches: no per-key call, and a large
+  key never has to fit in memory.
 """
 
 from __future__ import annotations
 
 import heapq
 from collections.abc import Callable, Iterable, Iterator
-from typing import Any, Tuple
+from typing import Any
 
 import pandas as pd
 from pyspark import TaskContext
@@ -80,22 +81,16 @@ def rich_map(df: DataFrame, factory: Callable[[], RichMap], schema: T.StructType
 # ---------------------------------------------------------- table function
 
 
-def flat_map(
-    df: DataFrame,
-    table_function: Any,
-    name: str,
-    args: list[str],
-    keep: list[str],
-) -> DataFrame:
-    """Join each row laterally with the rows a Python table function (a
-    ``pyspark.sql.functions.udtf``) yields for it: zero or more per row."""
-    spark = df.sparkSession
-    spark.udtf.register(name, table_function)
-    view = f"_{name}_input"
-    df.createOrReplaceTempView(view)
-    kept = ", ".join(f"i.`{c}`" for c in keep)
-    call = ", ".join(f"i.`{a}`" for a in args)
-    return spark.sql(f"SELECT {kept}, t.* FROM {view} AS i, LATERAL {name}({call}) AS t")
+def flat_map(df: DataFrame, table_function: Any) -> DataFrame:
+    """Apply a vectorised table function to every row of ``df``.
+
+    ``table_function`` is a ``pyspark.sql.functions.arrow_udtf`` whose
+    ``eval`` receives whole Arrow record batches of ``df`` and yields the
+    output rows (zero or more per input row), so Python sees batches, not
+    rows.  Output columns are whatever the function declares; include the
+    input columns it should keep.
+    """
+    return table_function(df.asTable())
 
 
 # -------------------------------------------------------- mergeable aggregate
@@ -204,6 +199,10 @@ class KeyedProcessor:
         return ()
 
 
+def _key_of(values: tuple) -> tuple:
+    return tuple(None if (v is None or (isinstance(v, float) and v != v)) else v for v in values)
+
+
 def keyed_process(
     df: DataFrame,
     keys: list[str],
@@ -215,19 +214,31 @@ def keyed_process(
     """Run a ``KeyedProcessor`` per key over the key's rows in ``order``.
 
     Rows are hash-partitioned by key and sorted by (key, order) inside each
-    partition, so each key arrives as an ordered stream of Arrow batches.
+    partition; one Python call per partition then walks the sorted Arrow
+    batches, starting a fresh processor at each new key.  Many small keys
+    cost no per-key call, and a large key streams through in batches.
     Timers are in the units of ``time_col`` (default the first order column).
     """
     tcol = time_col or order[0]
     names = schema.names
 
-    def run(key: Tuple[Any, ...], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        proc = factory()
-        ctx = KeyContext(tuple(key))
-        proc.open(ctx)
+    def finish(proc: KeyedProcessor, ctx: KeyContext, out: list) -> None:
+        for ts in ctx._due(None):
+            ctx.time = ts
+            out.extend(proc.on_timer(ts, ctx))
+        out.extend(proc.close(ctx))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        proc, ctx, current = None, None, None
         for pdf in batches:
             out: list[tuple] = []
             for row in pdf.to_dict("records"):
+                key = _key_of(tuple(row[k] for k in keys))
+                if proc is None or key != current:
+                    if proc is not None:
+                        finish(proc, ctx, out)
+                    proc, ctx, current = factory(), KeyContext(key), key
+                    proc.open(ctx)
                 t = row[tcol]
                 for ts in ctx._due(t):
                     ctx.time = ts
@@ -236,16 +247,14 @@ def keyed_process(
                 out.extend(proc.process(row, ctx))
             if out:
                 yield pd.DataFrame(out, columns=names)
-        out = []
-        for ts in ctx._due(None):
-            ctx.time = ts
-            out.extend(proc.on_timer(ts, ctx))
-        out.extend(proc.close(ctx))
-        if out:
-            yield pd.DataFrame(out, columns=names)
+        if proc is not None:
+            out = []
+            finish(proc, ctx, out)
+            if out:
+                yield pd.DataFrame(out, columns=names)
 
     ordered = df.repartition(*[F.col(k) for k in keys]).sortWithinPartitions(*keys, *order)
-    return ordered.groupBy(*keys).applyInPandas(run, schema=schema)
+    return ordered.mapInPandas(run, schema=schema)
 
 
 class CoProcessor(KeyedProcessor):

@@ -4,10 +4,12 @@ function, a mergeable aggregate and keyed / two-input process functions."""
 from __future__ import annotations
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.functions import udtf
+from pyspark.sql.functions import arrow_udtf
 
 from tidemark.operators.udfs import (
     Aggregator,
@@ -76,20 +78,29 @@ def udf_rich_map(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------- table function
 
 
-@udtf(returnType="name: string, one: int", useArrow=True)
+@arrow_udtf(returnType="seq: bigint, name: string, one: int")
 class PageViewPairs:
-    """Yields one ('pv', 1) pair for a page view and nothing otherwise."""
-
-    def eval(self, behavior: str):
-        if behavior == "pv":
-            yield "pv", 1
+    """Yields one ('pv', 1) pair for each page view and nothing otherwise,
+    a whole Arrow batch at a time."""
+
+    def eval(self, batch: pa.RecordBatch):
+        views = batch.filter(pc.equal(batch.column("behavior"), "pv"))
+        n = views.num_rows
+        if n:
+            yield pa.table(
+                {
+                    "seq": views.column("seq"),
+                    "name": pa.array(["pv"] * n, pa.string()),
+                    "one": pa.array([1] * n, pa.int32()),
+                }
+            )
 
 
 def udtf_flat_map(spark: SparkSession, base: str) -> DataFrame:
     """A table function giving zero or more rows per input row."""
     use_utc(spark)
     ub = tables.user_behavior(spark, base).select("seq", "behavior")
-    return flat_map(ub, PageViewPairs, "page_view_pairs", ["behavior"], ["seq"])
+    return flat_map(ub, PageViewPairs)
 
 
 UDTF_FLAT_MAP_SQL = """
