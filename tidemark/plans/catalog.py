@@ -30,6 +30,7 @@ JOBS = {
     "label_select": sensors.label_select,
     "threshold_route": sensors.threshold_route,
     "partition_by_key": sensors.partition_by_key,
+    "shuffle_rows": sensors.shuffle_rows,
     "stream_as_table": sensors.stream_as_table,
     "running_sum": sensors.running_sum,
     "running_min": sensors.running_min,
@@ -108,6 +109,7 @@ REFERENCE_SQL = {
     "label_select": sensors.LABEL_SELECT_SQL,
     "threshold_route": sensors.THRESHOLD_ROUTE_SQL,
     "partition_by_key": sensors.PARTITION_BY_KEY_SQL,
+    "shuffle_rows": sensors.SHUFFLE_ROWS_SQL,
     "stream_as_table": sensors.STREAM_AS_TABLE_SQL,
     "running_sum": sensors.RUNNING_SUM_SQL,
     "running_min": sensors.RUNNING_MIN_SQL,

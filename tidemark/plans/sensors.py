@@ -83,6 +83,19 @@ SELECT id, epoch_s, vc, seq, make_timestamp(epoch_us(arrival_ts)) AS arrival_ts
 """
 
 
+def shuffle_rows(spark: SparkSession, base: str, num_partitions: int | None = None) -> DataFrame:
+    """Spread readings evenly over ``num_partitions`` partitions at random
+    (round robin), contents unchanged: rebalances skewed input before heavy
+    per-row work."""
+    r = _readings(spark, base).select("id", "epoch_s", "vc", "seq", "arrival_ts")
+    return transforms.shuffle_rows(r, num_partitions or shuffle_partitions(spark))
+
+
+SHUFFLE_ROWS_SQL = """
+SELECT id, epoch_s, vc, seq, make_timestamp(epoch_us(arrival_ts)) AS arrival_ts FROM sensor_readings
+"""
+
+
 def stream_as_table(spark: SparkSession, base: str, name: str = "sensor") -> DataFrame:
     """Register the readings as view ``name`` (id, ts, vc) and select it."""
     r = _readings(spark, base)
