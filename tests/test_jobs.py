@@ -73,3 +73,22 @@ def test_keyed_process_counts_every_reading(spark, sf_small):
     # every sensor ends quiet: the end of input fires its last timer
     sensors_seen = readings.select("id").distinct().count()
     assert out.where("kind = 'quiet'").select("id").distinct().count() == sensors_seen
+
+
+def test_access_log_typed_and_quarantine(spark, odd_dir, scratch_dir):
+    from tidemark.sources.access_log import parse_access_log, write_access_log
+
+    lines = spark.read.parquet(os.path.join(odd_dir, "access_log.parquet"))
+    out = os.path.join(scratch_dir, "weblog")
+    write_access_log(lines, out)
+    parsed = parse_access_log(lines)
+    assert spark.read.parquet(os.path.join(out, "requests")).count() == parsed.where("valid").count()
+    assert spark.read.parquet(os.path.join(out, "quarantine")).count() == parsed.where("NOT valid").count()
+
+
+def test_command_line_runs_a_job(sf_small, scratch_dir, spark):
+    from tidemark.__main__ import main
+
+    out = os.path.join(scratch_dir, "cli")
+    assert main(["run", "page_views", sf_small, out]) == 0
+    assert spark.read.parquet(out).count() == 1

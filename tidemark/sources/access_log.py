@@ -40,3 +40,15 @@ def parse_access_log(lines: DataFrame) -> DataFrame:
         F.when(valid, F.get(f, 5)).alias("method"),
         F.when(valid, F.get(f, 6)).alias("url"),
     )
+
+
+def write_access_log(lines: DataFrame, output: str, mode: str = "overwrite") -> None:
+    """Write valid requests to ``output/requests`` and the raw lines that
+    do not parse to ``output/quarantine``, from one parse of the input."""
+    parsed = parse_access_log(lines).persist()
+    try:
+        parsed.where("valid").drop("valid").write.mode(mode).parquet(f"{output}/requests")
+        bad = lines.join(parsed.where(~F.col("valid")).select("seq"), "seq", "left_semi")
+        bad.write.mode(mode).parquet(f"{output}/quarantine")
+    finally:
+        parsed.unpersist()
