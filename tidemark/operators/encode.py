@@ -1,0 +1,21 @@
+"""Dictionary encoding of wide keys.
+
+Long text keys (URLs with kilobytes of query string) make every shuffle and
+hash aggregate that carries them expensive.  ``dense_ids`` gives each
+distinct value an exact dense id (1..n) with the bucketed running count
+ordered by (hash, value), so heavy work can run on a long and the text is
+joined back only where it is needed.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tidemark.operators.scan import running_count
+
+
+def dense_ids(values: DataFrame, col: str, id_col: str = "_id") -> DataFrame:
+    """(value, id) for every distinct non-null value of ``col``."""
+    distinct = values.select(col).where(F.col(col).isNotNull()).distinct().withColumn("_h", F.xxhash64(col))
+    return running_count(distinct, [], ["_h", col], name=id_col).select(col, id_col)

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.scan import Agg, running, running_count
+from tidemark.session import shuffle_partitions
 
 PANE = "_pane"
 LOW = "_low"
@@ -75,6 +76,39 @@ def pane_counts(
     )
 
 
+def expand_panes(
+    panes: DataFrame,
+    keys: list[str],
+    size: int,
+    slide: int,
+    *,
+    unit: str = "s",
+    count_col: str = "_n",
+    count_name: str = "count",
+) -> DataFrame:
+    """Sum pane counts (from ``pane_counts``) into every window holding the
+    pane: keys, window_start, window_end and the count.
+
+    The pane table is small next to what it fans out to, so adaptive
+    execution would coalesce it into very few partitions and run the
+    fan-out in one task.  Panes are first spread over the shuffle width by
+    key and coarse time block: a key's nearby panes meet in one task, so the
+    partial aggregate after the fan-out already sums most windows, and a
+    busy key is still split by time.
+    """
+    if size // slide > 4:
+        coarse = F.floor(F.col(PANE) / F.lit(size * 8))
+        panes = panes.repartition(shuffle_partitions(panes.sparkSession), *[F.col(k) for k in keys], coarse)
+    starts = window_starts(F.col(PANE), F.col(LOW), size, slide)
+    expanded = panes.select(*keys, F.explode(starts).alias("_start"), count_col)
+    return expanded.groupBy(*keys, "_start").agg(F.sum(count_col).alias(count_name)).select(
+        *keys,
+        _to_ts(F.col("_start"), unit).alias("window_start"),
+        _to_ts(F.col("_start") + F.lit(size), unit).alias("window_end"),
+        F.col(count_name),
+    )
+
+
 def sliding_counts(
     df: DataFrame,
     keys: list[str],
@@ -94,14 +128,7 @@ def sliding_counts(
     panes = pane_counts(
         df, keys, time_col, size, slide, watermark_col=watermark_col, count_name="_n"
     )
-    starts = window_starts(F.col(PANE), F.col(LOW), size, slide)
-    expanded = panes.select(*keys, F.explode(starts).alias("_start"), "_n")
-    return expanded.groupBy(*keys, "_start").agg(F.sum("_n").alias(count_name)).select(
-        *keys,
-        _to_ts(F.col("_start"), unit).alias("window_start"),
-        _to_ts(F.col("_start") + F.lit(size), unit).alias("window_end"),
-        F.col(count_name),
-    )
+    return expand_panes(panes, keys, size, slide, unit=unit, count_name=count_name)
 
 
 def tumbling(
@@ -223,3 +250,85 @@ def count_sliding(df: DataFrame, keys: list[str], order: list[str], size: int, s
         F.col(lead).alias(f"last_{lead}"),
         F.least(F.col("_k"), F.lit(size)).cast("long").alias("count"),
     )
+
+
+def _null_safe(keys: list[str], left: str, right: str) -> Column:
+    cond = None
+    for k in keys:
+        c = F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}"))
+        cond = c if cond is None else cond & c
+    return cond
+
+
+def prune_for_top_n(panes: DataFrame, keys: list[str], size: int, slide: int, n: int) -> DataFrame:
+    """Drop the pane rows of keys that cannot reach the top ``n`` of any
+    window they fall in, before panes fan out to windows.
+
+    With blocks of half a window, every window fully contains one block and
+    overlaps at most the two blocks either side of any pane it holds.  So
+    the n-th largest count of rows that count in every window (no watermark
+    cut) within a block bounds from below the n-th largest count of every
+    window containing that block, and a key's count over the five blocks
+    around a pane bounds from above its count in any window holding the
+    pane.  A key whose upper bound is below the smallest lower bound of the
+    windows around a block cannot enter their top ``n``; all panes of keys
+    that can are kept, so their window counts stay exact.  Exact for any
+    data; it saves the most on dense, skewed data.
+    """
+    g = math.gcd(size, slide)
+    if size % 2 or (size // 2) % g:
+        return panes
+    block = size // 2
+    blk = F.floor(F.col(PANE) / F.lit(block)).cast("long")
+    every = F.col(LOW) == F.col(PANE) + F.lit(g - 1)
+    per_block = panes.groupBy(*keys, blk.alias("_blk")).agg(
+        F.sum("_n").alias("_h"), F.sum(F.when(every, F.col("_n")).otherwise(0)).alias("_h_on")
+    )
+    nth = (
+        per_block.withColumn("_r", F.row_number().over(Window.partitionBy("_blk").orderBy(F.col("_h_on").desc())))
+        .where(F.col("_r") == n)
+        .select("_blk", F.col("_h_on").alias("_t"))
+    )
+    # smallest n-th count over a block and its neighbours (absent: 0)
+    near = nth.select(F.explode(F.sequence(F.col("_blk") - 1, F.col("_blk") + 1)).alias("_blk"), "_t")
+    floor_by_block = near.groupBy("_blk").agg(
+        F.when(F.count(F.lit(1)) == 3, F.min("_t")).otherwise(F.lit(0)).alias("_low_t")
+    )
+    around = per_block.select(
+        *keys, F.explode(F.sequence(F.col("_blk") - 2, F.col("_blk") + 2)).alias("_blk"), "_h"
+    ).groupBy(*keys, "_blk").agg(F.sum("_h").alias("_up"))
+    judged = per_block.select(*keys, "_blk").alias("b").join(
+        around.alias("a"), _null_safe(keys, "b", "a") & (F.col("b._blk") == F.col("a._blk"))
+    ).join(floor_by_block.alias("f"), F.col("b._blk") == F.col("f._blk"), "left")
+    relevant = judged.where(F.col("a._up") >= F.coalesce(F.col("f._low_t"), F.lit(0))).select(
+        *[F.col(f"b.{k}").alias(k) for k in keys], F.col("b._blk").alias("_blk")
+    )
+    tagged = panes.withColumn("_blk", blk)
+    kept = tagged.alias("p").join(
+        relevant.alias("r"), _null_safe(keys, "p", "r") & (F.col("p._blk") == F.col("r._blk")), "left_semi"
+    )
+    return kept.drop("_blk")
+
+
+def sliding_top_n(
+    df: DataFrame,
+    keys: list[str],
+    time_col: str,
+    size: int,
+    slide: int,
+    n: int,
+    order: list[Column],
+    *,
+    watermark_col: str | None = None,
+    prune: bool = False,
+) -> DataFrame:
+    """Top ``n`` keys per sliding window by count (``order`` breaks ties and
+    must start with count descending): window_end, rank, keys, count.
+    ``prune`` drops keys that cannot reach a top ``n`` before the fan-out."""
+    from tidemark.operators.ranking import top_n
+
+    panes = pane_counts(df, keys, time_col, size, slide, watermark_col=watermark_col, count_name="_n")
+    if prune:
+        panes = prune_for_top_n(panes, keys, size, slide, n)
+    counts = expand_panes(panes, keys, size, slide)
+    return top_n(counts, ["window_end"], order, n).select("window_end", "rank", *keys, "count")

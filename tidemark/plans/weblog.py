@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.eventtime import with_watermark_before
-from tidemark.operators.ranking import top_n
-from tidemark.operators.windows import sliding_counts
+from tidemark.operators.windows import sliding_top_n
 from tidemark.session import use_utc
 from tidemark.sources import tables
 from tidemark.sources.access_log import parse_access_log
@@ -50,14 +49,16 @@ def hot_pages(
 ) -> DataFrame:
     """Top URLs by requests in every ten-minute window sliding by five
     seconds, as a stream with one minute of allowed disorder computes it:
-    a request counts in a window only while the window is open."""
+    a request counts in a window only while the window is open.  URLs that
+    cannot reach a window's top three are dropped before the 120-fold
+    fan-out of panes to windows."""
     use_utc(spark)
     parsed = parse_access_log(tables.access_log(spark, base)).where("valid")
     reqs = parsed.select("seq", "url", F.unix_seconds("ts").alias("t"))
     marked = with_watermark_before(reqs, "t", delay, "seq")
-    counts = sliding_counts(marked, ["url"], "t", size, slide, watermark_col="wm")
-    ranked = top_n(counts, ["window_end"], [F.col("count").desc(), F.col("url").asc()], n)
-    return ranked.select("window_end", "rank", "url", "count")
+    return sliding_top_n(
+        marked, ["url"], "t", size, slide, n, [F.col("count").desc(), F.col("url").asc()], watermark_col="wm", prune=True
+    )
 
 
 HOT_PAGES_SQL = _PARSED_SQL + """
