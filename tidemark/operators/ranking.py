@@ -26,9 +26,3 @@ def top_n(
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(rank_name, F.row_number().over(w)).where(F.col(rank_name) <= n)
 
-
-def by_rank(df: DataFrame, group: list[str], order: list[Column], n: int) -> DataFrame:
-    """Keep every row whose ``rank`` (ties share a rank) is at most ``n``:
-    all rows tied with the n-th, a superset of any top-n tie-break."""
-    w = Window.partitionBy(*group).orderBy(*order)
-    return df.withColumn("_rank", F.rank().over(w)).where(F.col("_rank") <= n).drop("_rank")
