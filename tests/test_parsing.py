@@ -72,3 +72,16 @@ def test_space_tokens(spark):
     got = df.select(space_tokens("line").alias("t")).collect()[0].t
     assert got == ["Hello\tworld", "hello\r", "ñame"]
     assert df.select(F.size(space_tokens(F.lit("")))).collect()[0][0] == 0
+
+
+def test_text_files_feed_word_count(spark, scratch_dir):
+    import os
+
+    from tidemark.plans.text import count_words
+    from tidemark.sources.text import scan_text
+
+    path = os.path.join(scratch_dir, "words.txt")
+    with open(path, "w") as f:
+        f.write("hello stream\nhello spark\nhello  world\n\n")
+    got = {r.word: r["count"] for r in count_words(scan_text(spark, path)).collect()}
+    assert got == {"hello": 3, "stream": 1, "spark": 1, "world": 1}

@@ -297,10 +297,10 @@ def prune_for_top_n(panes: DataFrame, keys: list[str], size: int, slide: int, n:
     around = per_block.select(
         *keys, F.explode(F.sequence(F.col("_blk") - 2, F.col("_blk") + 2)).alias("_blk"), "_h"
     ).groupBy(*keys, "_blk").agg(F.sum("_h").alias("_up"))
-    judged = per_block.select(*keys, "_blk").alias("b").join(
+    paired = per_block.select(*keys, "_blk").alias("b").join(
         around.alias("a"), _null_safe(keys, "b", "a") & (F.col("b._blk") == F.col("a._blk"))
     ).join(floor_by_block.alias("f"), F.col("b._blk") == F.col("f._blk"), "left")
-    relevant = judged.where(F.col("a._up") >= F.coalesce(F.col("f._low_t"), F.lit(0))).select(
+    relevant = paired.where(F.col("a._up") >= F.coalesce(F.col("f._low_t"), F.lit(0))).select(
         *[F.col(f"b.{k}").alias(k) for k in keys], F.col("b._blk").alias("_blk")
     )
     tagged = panes.withColumn("_blk", blk)

@@ -19,13 +19,18 @@ def tokens(lines: DataFrame) -> DataFrame:
     ).select("line_seq", (F.col("_pos") + 1).cast("int").alias("pos"), "word")
 
 
+def count_words(lines: DataFrame) -> DataFrame:
+    """Token counts over a ``line`` column, batch or streaming (a stream
+    needs update or complete output mode)."""
+    words = lines.select(F.explode(space_tokens("line")).alias("word"))
+    return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+
+
 def word_count(spark: SparkSession, base: str) -> DataFrame:
     """How often each token occurs across all lines (case-sensitive,
     byte-for-byte, only the space separates)."""
     use_utc(spark)
-    lines = tables.word_lines(spark, base)
-    words = lines.select(F.explode(space_tokens("line")).alias("word"))
-    return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    return count_words(tables.word_lines(spark, base))
 
 
 WORD_COUNT_SQL = """

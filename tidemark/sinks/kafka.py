@@ -26,7 +26,11 @@ def _options(writer, bootstrap_servers: str, topic: str, options: dict[str, str]
 
 
 def write_kafka(messages: DataFrame, bootstrap_servers: str, topic: str, options: dict[str, str] | None = None) -> None:
-    """Produce (key, value) rows to ``topic``; credentials in ``options``."""
+    """Produce (key, value) rows to ``topic``; credentials in ``options``.
+    With source positions present, each source partition is produced by
+    one task in offset order."""
+    if "src_partition" in messages.columns:
+        messages = messages.repartition("src_partition").sortWithinPartitions("src_offset")
     _options(messages.select("key", "value").write, bootstrap_servers, topic, options).save()
 
 

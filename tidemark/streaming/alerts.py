@@ -3,7 +3,7 @@
 * click cap: a counter per (user, ad, UTC day) that expires at midnight;
   alarms and passed clicks go to separate outputs;
 * login bursts: failures wait ``wait`` seconds of event time for
-  out-of-order rows, then are judged in event-time order;
+  out-of-order rows, then are decided in event-time order;
 * order timeouts: an order is reported unpaid once its deadline passes and
   still reported paid_late if the pay arrives within a grace period;
 * payment reconciliation: a stream-stream join that gives up waiting for a
@@ -153,7 +153,7 @@ _LOGIN_OUT = T.StructType(
 
 class LoginBursts(StatefulProcessor):
     """Buffers a user's login events until the watermark passes them, then
-    judges them in (time, arrival) order: an alert when a failure and the
+    decides on them in (time, arrival) order: an alert when a failure and the
     ``n - 1`` before it span at most ``within`` seconds."""
 
     def __init__(self, n: int = 2, within: int = 2, reset_on_success: bool = False):
@@ -461,17 +461,17 @@ def start_late_side_output(
         .withWatermark("ts", f"{delay_s} seconds")
     )
 
-    def judge(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def classify(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         wm = state.getCurrentWatermarkMs()
         for pdf in batches:
             end = (pdf["epoch_s"] // size_s) * size_s + size_s
             late = (wm >= 0) & ((wm // 1000) >= end + lateness_s)
             yield pdf[["seq", "id", "epoch_s", "vc"]].assign(window_end=end, too_late=late)
 
-    judged = rows.groupBy("id").applyInPandasWithState(
-        judge, _LATE_OUT, T.StructType([T.StructField("x", T.LongType())]), "append", GroupStateTimeout.NoTimeout
+    classified = rows.groupBy("id").applyInPandasWithState(
+        classify, _LATE_OUT, T.StructType([T.StructField("x", T.LongType())]), "append", GroupStateTimeout.NoTimeout
     )
-    writer = judged.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+    writer = classified.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
         _batch_writer(output, {"late": F.col("too_late"), "accepted": ~F.col("too_late")})
     )
     return _trigger(writer, trigger).start()
