@@ -76,3 +76,15 @@ def test_global_running_last(spark):
     got = {r.s: r.prev for r in out.collect()}
     # order by t then s: (1,4) (3,1) (5,0) (7,5) (9,2) (9,3)
     assert got == {4: None, 1: "x4", 0: "x1", 5: "x0", 2: "x5", 3: "x2"}
+
+
+def test_hot_key_spreads_over_buckets(spark):
+    from tidemark.operators.scan import BUCKET, range_buckets
+
+    # a third of the rows share one key; buckets must still split it
+    rows = [("hot" if i % 3 == 0 else f"k{i % 50}", i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k string, t long")
+    b = range_buckets(df, "t", 8)
+    sizes = {r[0]: r[1] for r in b.where("k = 'hot'").groupBy(BUCKET).count().collect()}
+    assert len(sizes) == 8
+    assert max(sizes.values()) <= 2 * (1000 / 8)

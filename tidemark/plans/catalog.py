@@ -62,6 +62,7 @@ JOBS = {
     "ad_clicks_by_province_running": ads.ad_clicks_by_province_running,
     "ad_clicks_by_province": ads.ad_clicks_by_province,
     "login_failures": logins.login_failures,
+    "login_failures_reset": logins.login_failures_reset,
     "downloads_by_channel_running": marketing.downloads_by_channel_running,
     "downloads_by_channel": marketing.downloads_by_channel,
     "behavior_by_channel": marketing.behavior_by_channel,
@@ -141,6 +142,7 @@ REFERENCE_SQL = {
     "ad_clicks_by_province_running": ads.AD_CLICKS_BY_PROVINCE_RUNNING_SQL,
     "ad_clicks_by_province": ads.AD_CLICKS_BY_PROVINCE_SQL,
     "login_failures": logins.LOGIN_FAILURES_SQL,
+    "login_failures_reset": logins.LOGIN_FAILURES_RESET_SQL,
     "downloads_by_channel_running": marketing.DOWNLOADS_BY_CHANNEL_RUNNING_SQL,
     "downloads_by_channel": marketing.DOWNLOADS_BY_CHANNEL_SQL,
     "behavior_by_channel": marketing.BEHAVIOR_BY_CHANNEL_SQL,
