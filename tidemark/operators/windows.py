@@ -284,10 +284,15 @@ def prune_for_top_n(panes: DataFrame, keys: list[str], size: int, slide: int, n:
     per_block = panes.groupBy(*keys, blk.alias("_blk")).agg(
         F.sum("_n").alias("_h"), F.sum(F.when(every, F.col("_n")).otherwise(0)).alias("_h_on")
     )
+    # n-th largest on-time count per block (blocks with fewer keys: none);
+    # a top-n filter, so each task ships at most n rows per block
     nth = (
         per_block.withColumn("_r", F.row_number().over(Window.partitionBy("_blk").orderBy(F.col("_h_on").desc())))
-        .where(F.col("_r") == n)
-        .select("_blk", F.col("_h_on").alias("_t"))
+        .where(F.col("_r") <= n)
+        .groupBy("_blk")
+        .agg(F.count(F.lit(1)).alias("_k"), F.min("_h_on").alias("_t"))
+        .where(F.col("_k") == n)
+        .select("_blk", "_t")
     )
     # smallest n-th count over a block and its neighbours (absent: 0)
     near = nth.select(F.explode(F.sequence(F.col("_blk") - 1, F.col("_blk") + 1)).alias("_blk"), "_t")
