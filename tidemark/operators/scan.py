@@ -83,19 +83,9 @@ def _surrogates(df: DataFrame, keys: list[str]) -> tuple[dict[str, Column], list
     return cols, names
 
 
-def _partial(kind: str, v: str, order: list[str]) -> Column:
-    if kind == "count":
-        return F.count(F.lit(1))
-    if kind == "sum":
-        return F.sum(v)
-    if kind == "min":
-        return F.min(v)
-    if kind == "max":
-        return F.max(v)
-    return F.max(F.struct(*[F.col(o) for o in order], F.col(v).alias("v")))
-
-
-def _window_part(kind: str, v: str, order: list[str]) -> Column:
+def _aggregate(kind: str, v: str, order: list[str]) -> Column:
+    """The aggregate of one kind over a set of rows: used for the partial
+    per (key, bucket) and, over a window frame, inside each bucket."""
     if kind == "count":
         return F.count(F.lit(1))
     if kind == "sum":
@@ -154,7 +144,7 @@ def running(
 
     group = sur_names + [BUCKET]
     parts = base.groupBy(*group).agg(
-        *[_partial(a.kind, f"_v{i}", order).alias(f"_q{i}") for i, a in enumerate(aggs)]
+        *[_aggregate(a.kind, f"_v{i}", order).alias(f"_q{i}") for i, a in enumerate(aggs)]
     )
     over_buckets = (
         Window.partitionBy(*sur_names)
@@ -177,7 +167,7 @@ def running(
     out = joined.select(
         *cols,
         *[
-            _combine(a.kind, F.col(f"_p{i}"), _window_part(a.kind, f"_v{i}", order).over(within)).alias(a.name)
+            _combine(a.kind, F.col(f"_p{i}"), _aggregate(a.kind, f"_v{i}", order).over(within)).alias(a.name)
             for i, a in enumerate(aggs)
         ],
     )
