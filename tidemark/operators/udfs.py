@@ -210,6 +210,7 @@ def keyed_process(
     factory: Callable[[], KeyedProcessor],
     schema: T.StructType,
     time_col: str | None = None,
+    timer_unit_ms: int = 1000,
 ) -> DataFrame:
     """Run a ``KeyedProcessor`` per key over the key's rows in ``order``.
 
@@ -218,6 +219,8 @@ def keyed_process(
     batches, starting a fresh processor at each new key.  Many small keys
     cost no per-key call, and a large key streams through in batches.
     Timers are in the units of ``time_col`` (default the first order column).
+    On a streaming DataFrame (with a watermark) the same processor runs in
+    keyed state; ``timer_unit_ms`` converts its timer units to milliseconds.
     """
     tcol = time_col or order[0]
     names = schema.names
@@ -253,10 +256,30 @@ def keyed_process(
             if out:
                 yield pd.DataFrame(out, columns=names)
 
+    if df.isStreaming:
+        return _keyed_process_stream(df, keys, order, factory, schema, tcol, timer_unit_ms)
     ordered = df.repartition(*[F.col(k) for k in keys]).sortWithinPartitions(*keys, *order)
     return ordered.mapInPandas(run, schema=schema)
 
 
+def _keyed_process_stream(df, keys, order, factory, schema, tcol, timer_unit_ms):
+    """The same processor on a stream: ``transformWithStateInPandas`` keeps
+    the key's state dict (pickled) in a value state and its timers as
+    event-time timers, which fire when the watermark passes them."""
+    from tidemark.streaming.keyed import KeyedProcessorAdapter
+
+    df.sparkSession.conf.set(
+        "spark.sql.streaming.stateStore.providerClass",
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    )
+    return df.groupBy(*keys).transformWithStateInPandas(
+        statefulProcessor=KeyedProcessorAdapter(factory, order, tcol, schema.names, timer_unit_ms),
+        outputStructType=schema,
+        outputMode="Append",
+        timeMode="EventTime",
+    )
+
+
 class CoProcessor(KeyedProcessor):
     """User code over two keyed inputs sharing the key's state: rows of the
     first input go to ``process_left``, of the second to ``process_right``."""
@@ -281,9 +304,11 @@ def co_process(
     factory: Callable[[], CoProcessor],
     schema: T.StructType,
     time_col: str | None = None,
+    timer_unit_ms: int = 1000,
 ) -> DataFrame:
-    """Run a ``CoProcessor`` per key over both inputs merged in ``order``."""
+    """Run a ``CoProcessor`` per key over both inputs merged in ``order``
+    (two streams are merged the same way)."""
     tagged = left.withColumn("_side", F.lit("left")).unionByName(
         right.withColumn("_side", F.lit("right")), allowMissingColumns=True
     )
-    return keyed_process(tagged, keys, order, factory, schema, time_col)
+    return keyed_process(tagged, keys, order, factory, schema, time_col, timer_unit_ms)

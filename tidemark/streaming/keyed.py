@@ -1,0 +1,81 @@
+"""Running a ``KeyedProcessor`` inside ``transformWithStateInPandas``."""
+
+from __future__ import annotations
+
+import heapq
+import pickle
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.types import BinaryType, StructField, StructType
+
+from tidemark.operators.udfs import KeyContext, KeyedProcessor
+
+_BLOB = StructType([StructField("state", BinaryType())])
+
+
+class KeyedProcessorAdapter(StatefulProcessor):
+    """Adapts a user ``KeyedProcessor`` to a stateful stream processor.
+
+    The key's state dict is pickled into one value state; timers the user
+    code registers or deletes become event-time timers (``unit_ms``
+    milliseconds per time unit); rows of a micro-batch are handled in
+    ``order``."""
+
+    def __init__(self, factory: Callable[[], KeyedProcessor], order: list[str], time_col: str, names: list[str], unit_ms: int):
+        self.factory, self.order, self.time_col, self.names, self.unit_ms = factory, order, time_col, names, unit_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.blob = handle.getValueState("state", _BLOB)
+
+    def _load(self, key) -> tuple[KeyContext, set, bool]:
+        ctx = KeyContext(tuple(key))
+        fresh = not self.blob.exists()
+        if not fresh:
+            ctx.state = pickle.loads(self.blob.get()[0])
+        before = {t // self.unit_ms for t in self.handle.listTimers()}
+        ctx._live = set(before)
+        ctx._heap = sorted(before)
+        heapq.heapify(ctx._heap)
+        return ctx, before, fresh
+
+    def _save(self, ctx: KeyContext, before: set) -> None:
+        for t in ctx._live - before:
+            self.handle.registerTimer(int(t) * self.unit_ms)
+        for t in before - ctx._live:
+            self.handle.deleteTimer(int(t) * self.unit_ms)
+        self.blob.update((pickle.dumps(ctx.state),))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        frames = [pdf for pdf in rows if not pdf.empty]
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True).sort_values(self.order, kind="stable")
+        proc = self.factory()
+        ctx, before, fresh = self._load(key)
+        if fresh:
+            proc.open(ctx)
+        out: list[tuple] = []
+        for row in pdf.to_dict("records"):
+            ctx.time = row[self.time_col]
+            out.extend(proc.process(row, ctx))
+        self._save(ctx, before)
+        if out:
+            yield pd.DataFrame(out, columns=self.names)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        ts = expiredTimerInfo.getExpiryTimeInMs() // self.unit_ms
+        proc = self.factory()
+        ctx, before, _ = self._load(key)
+        ctx._live.discard(ts)
+        before = before - {ts}
+        ctx.time = ts
+        out = list(proc.on_timer(ts, ctx))
+        self._save(ctx, before)
+        if out:
+            yield pd.DataFrame(out, columns=self.names)
+
+    def close(self) -> None:
+        pass
