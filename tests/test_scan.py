@@ -88,3 +88,22 @@ def test_hot_key_spreads_over_buckets(spark):
     sizes = {r[0]: r[1] for r in b.where("k = 'hot'").groupBy(BUCKET).count().collect()}
     assert len(sizes) == 8
     assert max(sizes.values()) <= 2 * (1000 / 8)
+
+
+def test_hot_timestamp_spreads_over_buckets(spark):
+    from tidemark.operators.scan import BUCKET, range_buckets
+
+    # a third of the rows share one event time; the arrival order splits them
+    rows = [(500 if i % 3 == 0 else i, i, f"k{i % 4}") for i in range(3000)]
+    df = spark.createDataFrame(rows, "t long, s long, k string")
+    b = range_buckets(df, ["t", "s"], 8)
+    sizes = [r[1] for r in b.where("t = 500").groupBy(BUCKET).count().collect()]
+    assert len(sizes) >= 6 and max(sizes) <= 300
+    # still an order-preserving bucketing
+    ordered = sorted(b.select("t", "s", BUCKET).collect(), key=lambda r: (r.t, r.s))
+    assert all(a[BUCKET] <= c[BUCKET] for a, c in zip(ordered, ordered[1:]))
+    out = running(df, ["k"], ["t", "s"], [Agg("c", "count")], n_buckets=8).collect()
+    by_key = {}
+    for r in sorted(out, key=lambda r: (r.t, r.s)):
+        by_key.setdefault(r.k, []).append(r.c)
+    assert all(v == list(range(1, len(v) + 1)) for v in by_key.values())

@@ -21,6 +21,7 @@ Only associative aggregates are offered: count, sum, min, max and last.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer
@@ -48,24 +49,48 @@ class Agg:
     expr: Column | None = None
 
 
-def range_buckets(df: DataFrame, order_col: str, n_buckets: int | None = None) -> DataFrame:
-    """Add ``BUCKET``, a double that never decreases as ``order_col`` grows.
+def range_buckets(df: DataFrame, order: str | list[str], n_buckets: int | None = None) -> DataFrame:
+    """Add ``BUCKET``, a double that never decreases along ``order``.
 
-    Boundaries are approximate quantiles, so buckets hold similar row
-    counts whatever the distribution.  Nulls sort first (bucket of -inf).
+    Boundaries are approximate quantiles of the leading order column, so
+    buckets hold similar row counts whatever the distribution.  A value
+    that the quantiles hit more than once holds at least a bucket's worth
+    of rows on its own: it gets a range of its own, split again into equal
+    ranges of the second order column, so even one timestamp shared by a
+    third of all rows spreads over many buckets.  Nulls sort first.
     """
+    cols = [order] if isinstance(order, str) else list(order)
     n = n_buckets or shuffle_partitions(df.sparkSession)
-    key = F.coalesce(F.col(order_col).cast("double"), F.lit(float("-inf")))
+    key = F.coalesce(F.col(cols[0]).cast("double"), F.lit(float("-inf")))
     if n <= 1:
         return df.withColumn(BUCKET, F.lit(0.0))
     probe = df.select(key.alias("_o"))
-    qs = probe.approxQuantile("_o", [i / n for i in range(1, n)], 1.0 / (4 * n))
-    inner = sorted({q for q in qs if q is not None and math.isfinite(q)})
-    splits = [float("-inf")] + (inner or [0.0]) + [float("inf")]
-    bucketizer = Bucketizer(
-        splits=splits, inputCol="_o", outputCol=BUCKET, handleInvalid="keep"
+    qs = [q for q in probe.approxQuantile("_o", [i / n for i in range(1, n)], 1.0 / (4 * n)) if q is not None and math.isfinite(q)]
+    hits = Counter(qs)
+    heavy = sorted(v for v, k in hits.items() if k > 1) if len(cols) > 1 else []
+    inner = set(qs) | {math.nextafter(h, math.inf) for h in heavy}
+    splits = [float("-inf")] + (sorted(inner) or [0.0]) + [float("inf")]
+    bucketizer = Bucketizer(splits=splits, inputCol="_o", outputCol="_b0", handleInvalid="keep")
+    out = bucketizer.transform(df.withColumn("_o", key))
+    if not heavy:
+        return out.withColumnRenamed("_b0", BUCKET).drop("_o")
+    second = F.col(cols[1]).cast("double")
+    ranges = (
+        df.select(key.alias("_o"), second.alias("_o1"))
+        .where(F.col("_o").isin(heavy))
+        .groupBy("_o")
+        .agg(F.min("_o1").alias("lo"), F.max("_o1").alias("hi"))
+        .collect()
     )
-    return bucketizer.transform(df.withColumn("_o", key)).drop("_o")
+    table = F.create_map(
+        *[x for r in ranges for x in (F.lit(r["_o"]), F.struct(F.lit(r["lo"]).alias("lo"), F.lit(r["hi"]).alias("hi")))]
+    )
+    span = F.element_at(table, F.col("_o"))
+    width = span["hi"] - span["lo"] + F.lit(1.0)
+    sub = F.when(span.isNull() | second.isNull(), F.lit(0.0)).otherwise(
+        F.least(F.lit(float(n - 1)), F.floor((second - span["lo"]) / width * F.lit(n)).cast("double"))
+    )
+    return out.withColumn(BUCKET, F.col("_b0") * F.lit(float(n)) + sub).drop("_o", "_b0")
 
 
 def _surrogates(df: DataFrame, keys: list[str]) -> tuple[dict[str, Column], list[str]]:
@@ -140,7 +165,7 @@ def running(
     cols = list(df.columns)
     sur, sur_names = _surrogates(df, keys)
     vals = {f"_v{i}": (a.expr if a.expr is not None else F.lit(1)) for i, a in enumerate(aggs)}
-    base = range_buckets(df.withColumns({**sur, **vals}), order[0], n_buckets)
+    base = range_buckets(df.withColumns({**sur, **vals}), order, n_buckets)
 
     group = sur_names + [BUCKET]
     parts = base.groupBy(*group).agg(
