@@ -94,3 +94,24 @@ def test_window_bounds_are_utc_aligned(spark):
     df = spark.createDataFrame([("k", 1780290672)], "k string, t long")
     r = sliding_counts(df, ["k"], "t", 5, 5).collect()[0]
     assert int(r.window_start.timestamp()) == 1780290670
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_top_n_pruning_is_exact(spark, seed):
+    from pyspark.sql import functions as F
+
+    from tidemark.operators.windows import sliding_top_n
+
+    rnd = random.Random(seed)
+    # skewed keys: a few busy ones and a long tail, some late rows with a watermark
+    rows = []
+    for i in range(1500):
+        k = rnd.choice(["a", "a", "a", "b", "b", "c"]) if rnd.random() < 0.6 else f"t{rnd.randint(0, 300)}"
+        t = rnd.randint(0, 400)
+        wm = None if rnd.random() < 0.9 else t + rnd.randint(-5, 20)
+        rows.append((k, t, wm))
+    df = spark.createDataFrame(rows, "k string, t long, wm long")
+    order = [F.col("count").desc(), F.col("k").asc()]
+    pruned = sliding_top_n(df, ["k"], "t", 20, 5, 3, order, watermark_col="wm", prune=True)
+    plain = sliding_top_n(df, ["k"], "t", 20, 5, 3, order, watermark_col="wm", prune=False)
+    assert sorted(map(tuple, pruned.collect())) == sorted(map(tuple, plain.collect()))
