@@ -2,13 +2,25 @@
 
 from __future__ import annotations
 
+import os
 import random
+import sys
 
+from pyspark import cloudpickle
 from pyspark.sql import types as T
 
-from tidemark.operators.udfs import CoProcessor, KeyedProcessor, co_process, keyed_process, rich_map
+from tidemark.operators.udfs import (
+    CoProcessor,
+    KeyedProcessor,
+    RichMap,
+    aggregate,
+    co_process,
+    keyed_process,
+    rich_map,
+)
 from tidemark.plans.udfs import CountAndMean, TaskRowNumbers
-from tidemark.operators.udfs import aggregate
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def test_aggregate_does_not_depend_on_partitioning(spark):
@@ -83,3 +95,28 @@ def test_co_process_shares_state_per_key(spark):
     schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("l", T.LongType()), T.StructField("r", T.LongType())])
     got = sorted(tuple(r) for r in co_process(left, right, ["k"], ["t"], Pairs, schema).collect())
     assert got == [("x", 1, 3), ("y", 2, 1)]
+
+
+class FailingMap(RichMap):
+    """Writes a marker on tear-down and fails on its first batch."""
+
+    folder = ""
+
+    def map(self, pdf):
+        raise ValueError("made-up failure for the test")
+
+    def close(self):
+        import os
+        import uuid
+
+        open(os.path.join(self.folder, uuid.uuid4().hex), "w").close()
+
+
+def test_rich_map_tears_down_on_failure(spark, scratch_dir):
+    import pytest
+
+    FailingMap.folder = scratch_dir
+    df = spark.range(10).selectExpr("id AS seq")
+    with pytest.raises(Exception):
+        rich_map(df.repartition(2), FailingMap, "seq long").collect()
+    assert len(os.listdir(scratch_dir)) >= 1
