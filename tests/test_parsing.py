@@ -85,3 +85,16 @@ def test_text_files_feed_word_count(spark, scratch_dir):
         f.write("hello stream\nhello spark\nhello  world\n\n")
     got = {r.word: r["count"] for r in count_words(scan_text(spark, path)).collect()}
     assert got == {"hello": 3, "stream": 1, "spark": 1, "world": 1}
+
+
+def test_typed_topic_matches_table_shape(spark, odd_dir):
+    import os
+
+    from tidemark.sources.feed import parse_feed, typed_topic
+
+    feed = spark.read.parquet(os.path.join(odd_dir, "raw_feed.parquet"))
+    sensors = typed_topic(feed, "sensor")
+    assert sensors.columns == ["id", "epoch_s", "vc", "seq", "arrival_ts"]
+    assert sensors.count() == parse_feed(feed).where("valid AND topic = 'sensor'").count()
+    orders = typed_topic(feed, "orders")
+    assert orders.columns == ["order_id", "event_type", "tx_id", "epoch_s", "seq", "arrival_ts"]

@@ -48,10 +48,11 @@ def _field(piece: Column, kind: str) -> Column:
     return piece
 
 
-def parse_feed(raw: DataFrame) -> DataFrame:
+def parse_feed(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per record: topic, partition, offset, valid, then every
-    parsed field (null where the topic lacks it or the record is invalid).
-    Pure column expressions, so parsing fuses into the scan's stage."""
+    parsed field (null where the topic lacks it or the record is invalid),
+    then any ``keep`` columns of the raw record.  Pure column expressions,
+    so parsing fuses into the scan's stage."""
     text = strip_one_cr(utf8_or_null(F.col("value")))
     parts = F.split(text, ",", -1)
     topic = F.col("topic")
@@ -84,7 +85,7 @@ def parse_feed(raw: DataFrame) -> DataFrame:
             branch = F.when(valid & (topic == t_lit), parsed)
             expr = branch if expr is None else F.coalesce(expr, branch)
         out.append(expr.cast(typ).alias(name) if expr is not None else F.lit(None).cast(typ).alias(name))
-    return raw.select(*out)
+    return raw.select(*out, *[F.col(c) for c in keep or []])
 
 
 def topic_records(raw: DataFrame, topic: str) -> DataFrame:
@@ -120,3 +121,16 @@ def read_kafka(
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     return reader.load().select("topic", "partition", "offset", "timestamp", "value")
+
+
+def typed_topic(feed: DataFrame, topic: str) -> DataFrame:
+    """Valid records of one topic in the shape of its typed table, batch or
+    stream, so the table jobs and streams run on a live topic.
+
+    ``seq`` is the record's offset (arrival order within its partition) and
+    ``arrival_ts`` the broker timestamp.
+    """
+    fields = [name for name, _ in TOPIC_FIELDS[topic]]
+    records = feed.where(F.col("topic") == F.lit(topic))
+    parsed = parse_feed(records, keep=["timestamp"])
+    return parsed.where("valid").select(*fields, F.col("offset").alias("seq"), F.col("timestamp").alias("arrival_ts"))
