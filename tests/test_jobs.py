@@ -92,3 +92,13 @@ def test_command_line_runs_a_job(sf_small, scratch_dir, spark):
     out = os.path.join(scratch_dir, "cli")
     assert main(["run", "page_views", sf_small, out]) == 0
     assert spark.read.parquet(out).count() == 1
+
+
+def test_unmatched_sides_written_to_own_outputs(spark, odd_dir, scratch_dir):
+    unmatched = orders.reconcile_unmatched(spark, odd_dir)
+    out = os.path.join(scratch_dir, "unmatched")
+    write_routes(unmatched, "side", out)
+    pays = spark.read.parquet(os.path.join(out, "side=pay")).count()
+    receipts = spark.read.parquet(os.path.join(out, "side=receipt")).count()
+    assert pays == unmatched.where("side = 'pay'").count()
+    assert receipts == unmatched.where("side = 'receipt'").count()
