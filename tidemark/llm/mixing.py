@@ -87,25 +87,24 @@ def _rate(steps: list[np.ndarray], shares: Column) -> Column:
     return rate
 
 
-def add_rates(docs: DataFrame, labelled: DataFrame, targets: Mapping, text: str = "text") -> DataFrame:
-    """``docs`` with ``tokens``, ``domain_shares`` and ``rate``.
+def add_shares(docs: DataFrame, learned: tuple[list, Column] | None, text: str = "text") -> DataFrame:
+    """``docs`` with ``tokens`` and ``domain_shares``; one domain if nothing was learned."""
+    shares = learned[1] if learned else F.array(F.lit(1.0))
+    docs = docs.drop("tokens", "domain_shares", "rate")
+    return docs.withColumns({"tokens": _tokens(text).cast("long"), "domain_shares": shares})
+
+
+def add_rates(table: DataFrame, domains: list, targets: Mapping) -> DataFrame:
+    """``table``, with ``tokens`` and ``domain_shares``, and the ``rate`` of each row.
 
-    ``targets`` gives the share of all tokens per domain; domains without
-    labelled text are left out and the others scaled to 1.
+    ``table`` is read once per step and should be a written one.  ``targets``
+    gives the share of all tokens per domain; domains without labelled text
+    are left out and the others scaled to 1.
     """
-    docs = docs.drop("tokens", "domain_shares", "rate")
-    learned = posteriors(labelled, text)
-    if learned is None:
-        return docs.withColumns({
-            "tokens": _tokens(text).cast("long"), "domain_shares": F.array(F.lit(1.0)), "rate": F.lit(1.0)
-        })
-    domains, shares = learned
-    whole = docs.withColumns({"tokens": _tokens(text).cast("long"), "domain_shares": shares})
-    table = written(whole.where("tokens > 0").select("tokens", "domain_shares"), "shares")
     p, k = F.col("domain_shares"), len(domains)
     gram = table.agg(*(F.sum(F.col("tokens") * p[i] * p[j]) for i in range(k) for j in range(k))).first()
-    if gram[0] is None:
-        return whole.withColumn("rate", F.lit(1.0))
+    if k < 2 or not gram[0]:
+        return table.withColumn("rate", F.lit(1.0))
     gram = np.array(gram).reshape(k, k)
     wanted = np.array([float(targets.get(d, 0)) for d in domains])
     wanted = wanted / wanted.sum() * gram.sum()
@@ -113,10 +112,10 @@ def add_rates(docs: DataFrame, labelled: DataFrame, targets: Mapping, text: str
     for _ in range(_STEPS):
         rate = _rate(steps, p)
         now = np.array(table.agg(*(F.sum(F.col("tokens") * p[i] * rate) for i in range(k))).first())
-        if np.abs(now - wanted).max() <= 1e-6 * gram.sum():
+        if np.abs(now - wanted).max() <= 1e-4 * gram.sum():
             break
         steps.append(np.linalg.pinv(gram) @ (wanted - now))
-    return whole.withColumn("rate", _rate(steps, p))
+    return table.withColumn("rate", _rate(steps, p))
 
 
 def labelled_domains(docs: DataFrame, labels: DataFrame, rows: int = 20_000) -> DataFrame:
@@ -126,12 +125,18 @@ def labelled_domains(docs: DataFrame, labels: DataFrame, rows: int = 20_000) ->
     return docs.select("doc_id", "text").join(some, "doc_id").select("text", "domain")
 
 
-def mix(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` with the rates that bring it to the targets above."""
-    return add_rates(docs, labelled_domains(docs, labels), TARGETS)
+def mix(docs: DataFrame, labels: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """``docs`` with the rates that bring it to the targets above.
+
+    ``columns`` names the input columns to keep, all by default.
+    """
+    learned = posteriors(labelled_domains(docs, labels))
+    kept = [c for c in columns or docs.columns if c not in ("tokens", "domain_shares", "rate")]
+    table = written(add_shares(docs, learned).select(*kept, "tokens", "domain_shares"), "shares")
+    return add_rates(table, learned[0] if learned else [], TARGETS)
 
 
 def mixing_rates(spark: SparkSession, base: str) -> DataFrame:
     """The rate of every document."""
     read = lambda name: spark.read.parquet(os.path.join(base, f"{name}.parquet"))
-    return mix(read("documents"), read("labels")).select("doc_id", "source", "tokens", "domain_shares", "rate")
+    return mix(read("documents"), read("labels"), ["doc_id", "source"])

@@ -12,7 +12,7 @@ two texts agree in a register with a probability that equals their
 similarity.  Points later than a limit cannot matter once every register is
 filled, so most shingles cost one hash.
 
-Registers are hashed in bands of four.  In each bucket that texts share, all
+Registers are hashed in bands of five.  In each bucket that texts share, all
 members are compared with one centre and not with one another; the next
 rounds take eight other centres and compare only what is still unconnected,
 until a round finds no link.  The work stays in proportion to the members of
@@ -38,7 +38,7 @@ from tidemark.llm.scratch import written
 from tidemark.llm.shingles import mix, shingles, weighted
 
 SIMILARITY = 0.8
-_ROWS = 4
+_ROWS = 5
 _BANDS = 16
 _REGISTERS = _ROWS * _BANDS
 #: Pairs of one centre that a task compares.
