@@ -130,3 +130,13 @@ def test_rising_level_matches_model_across_chunks(spark, chunk):
     df = spark.createDataFrame(rows, "id string, epoch_s long, seq long, vc int")
     got = sorted((r.id, int(r.armed_ts.timestamp())) for r in rising_alerts(df, 5, chunk=chunk).collect())
     assert got == _brute_rising(rows, 5)
+
+
+def test_rising_level_sees_readings_added_between_calls(spark, scratch_dir):
+    path = f"{scratch_dir}/readings"
+    schema = "id string, epoch_s long, seq long, vc int"
+    spark.createDataFrame([("a", 100, 1, 5), ("a", 3599, 2, 6), ("a", 3602, 3, 7)], schema).write.parquet(path)
+    assert rising_alerts(spark.read.parquet(path), 5).count() == 2
+    spark.createDataFrame([("b", 7, 4, 1), ("c", 9, 5, 1), ("c", 11, 6, 0)], schema).write.mode("append").parquet(path)
+    assert rising_alerts(spark.read.parquet(path), 5).count() == 3
+    assert not spark.sparkContext._jsc.getPersistentRDDs()

@@ -3,14 +3,8 @@ rising water levels."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from typing import Any, Tuple
-
-import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidemark.operators.scan import running_count
 from tidemark.operators.windows import chunk_with_halo
@@ -137,119 +131,22 @@ def order_status(orders: DataFrame, timeout: int = 900) -> DataFrame:
 
 # ------------------------------------------------------- rising water level
 
-_TRANSITIONS = T.StructType(
-    [
-        T.StructField("id", T.StringType()),
-        T.StructField("_chunk", T.LongType()),
-        T.StructField("in_state", T.IntegerType()),
-        T.StructField("kind", T.StringType()),
-        T.StructField("value", T.LongType()),
-    ]
-)
-
-_PICKS = T.StructType(
-    [
-        T.StructField("id", T.StringType()),
-        T.StructField("_chunk", T.LongType()),
-        T.StructField("in_state", T.IntegerType()),
-        T.StructField("armed", T.LongType()),
-    ]
-)
-
-
-def _chunk_transitions(delay: int, chunk: int):
-    """Simulate one (sensor, chunk) for every state it can be entered in.
+def _row_before(rows: DataFrame, value, name: str) -> DataFrame:
+    """``rows`` with ``value`` of the row before in the same sensor, null at its start.
 
-    A timer armed before the chunk either expired before it (and fires on
-    the chunk's first reading, which the composing step handles) or has a
-    deadline in the chunk's first ``delay`` seconds: so the entering state
-    is 'nothing armed' (-1) or one of ``delay`` deadline offsets.  Emits an
-    'exit' row per entering state (the deadline armed at the chunk's end,
-    or null) and an 'alert' row per timer fired inside the chunk.
+    Looks back within a time chunk, and into the small table of every chunk's
+    last row at its start, so a busy sensor spreads over its chunks.
     """
-
-    def run(key: Tuple[Any, ...], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sensor, ck = key[0], int(key[1])
-        start = ck * chunk
-        states: list[int | None] = [None] + [start + i for i in range(delay)]
-        fired: list[tuple[int, int]] = []
-        prev = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            if prev is None:
-                prev = int(pdf["_prev_chunk_vc"].iloc[0])
-            times = pdf["epoch_s"].to_numpy()
-            levels = pdf["vc"].to_numpy()
-            for t, vc in zip(times.tolist(), levels.tolist()):
-                falling = vc < prev
-                for s, d in enumerate(states):
-                    if d is not None and t > d:
-                        fired.append((s - 1, d - delay))
-                        d = None
-                    if falling:
-                        d = None
-                    elif d is None:
-                        d = t + delay
-                    states[s] = d
-                prev = vc
-            if len(fired) > 10_000:
-                yield _transition_frame(sensor, ck, [], fired)
-                fired = []
-        yield _transition_frame(sensor, ck, states, fired)
-
-    return run
-
-
-def _transition_frame(sensor, ck, states, fired) -> pd.DataFrame:
-    exits = [(s - 1, "exit", d) for s, d in enumerate(states)]
-    alerts = [(s, "alert", a) for s, a in fired]
-    rows = exits + alerts
-    return pd.DataFrame(
-        {
-            "id": [sensor] * len(rows),
-            "_chunk": [ck] * len(rows),
-            "in_state": [r[0] for r in rows],
-            "kind": [r[1] for r in rows],
-            "value": pd.array([r[2] for r in rows], dtype="Int64"),
-        }
+    place = Window.partitionBy("id", "_chunk").orderBy("epoch_s", "seq")
+    last = rows.groupBy("id", "_chunk").agg(F.max_by(value, F.struct("epoch_s", "seq")).alias("_last"))
+    earlier = last.select(
+        "id", "_chunk", F.lag("_last").over(Window.partitionBy("id").orderBy("_chunk")).alias("_earlier")
+    )
+    return (
+        rows.join(earlier, ["id", "_chunk"])
+        .withColumn(name, F.coalesce(F.lag(value).over(place), F.col("_earlier")))
+        .drop("_earlier")
     )
-
-
-def _compose(delay: int, chunk: int):
-    """Walk one sensor's chunks in order, picking each chunk's real entering
-    state from the previous chunk's exit.  Emits one 'pick' row per chunk
-    (armed null) and the alerts of timers that expired between chunks or
-    at the end of input.  Sees only exit rows: a few per chunk."""
-
-    def run(key: Tuple[Any, ...], pdf: pd.DataFrame) -> pd.DataFrame:
-        sensor = key[0]
-        exits = {
-            (int(c), int(s)): (None if pd.isna(v) else int(v))
-            for c, s, v in zip(pdf["_chunk"], pdf["in_state"], pdf["value"])
-        }
-        rows: list[tuple] = []
-        deadline = None
-        for ck in sorted({c for c, _ in exits}):
-            start = ck * chunk
-            if deadline is not None and deadline < start:
-                rows.append((None, None, deadline - delay))
-                deadline = None
-            state = -1 if deadline is None else deadline - start
-            rows.append((ck, state, None))
-            deadline = exits[(ck, state)]
-        if deadline is not None:
-            rows.append((None, None, deadline - delay))
-        return pd.DataFrame(
-            {
-                "id": [sensor] * len(rows),
-                "_chunk": pd.array([r[0] for r in rows], dtype="Int64"),
-                "in_state": pd.array([r[1] for r in rows], dtype="Int32"),
-                "armed": pd.array([r[2] for r in rows], dtype="Int64"),
-            }
-        )
-
-    return run
 
 
 def rising_alerts(readings: DataFrame, delay: int = 5, chunk: int = 3600) -> DataFrame:
@@ -261,48 +158,46 @@ def rising_alerts(readings: DataFrame, delay: int = 5, chunk: int = 3600) -> Dat
     one cancels it.  The timer fires unless a falling reading at or before
     its deadline comes first; the end of input fires every armed timer.
 
-    The timer makes this a sequential fold, but its state at a chunk
-    boundary takes only ``delay + 1`` values.  Each (sensor, time chunk) is
-    simulated once for every entering state in parallel, the small
-    per-chunk transition tables are composed in order per sensor, and the
-    matching alerts are kept: a busy sensor is spread over its chunks.
-    Returns ``id``, ``armed_ts`` and ``alert_ts``.
+    No timer outlives a fall or a silence of more than ``delay`` seconds, so
+    readings are cut into runs after falls and at silences, and each run is
+    folded on its own.  Returns ``id``, ``armed_ts`` and ``alert_ts``.
     """
     rows = readings.where(F.col("vc").isNotNull()).select("id", "epoch_s", "seq", "vc")
     rows = rows.withColumn("_chunk", F.floor(F.col("epoch_s") / F.lit(chunk)).cast("long"))
-    last_in_chunk = rows.groupBy("id", "_chunk").agg(
-        F.max_by("vc", F.struct("epoch_s", "seq")).alias("_last_vc")
-    )
-    prev_chunk = last_in_chunk.select(
-        "id",
-        "_chunk",
-        F.coalesce(
-            F.lag("_last_vc").over(Window.partitionBy("id").orderBy("_chunk")), F.lit(0)
-        ).alias("_prev_chunk_vc"),
+    rows = _row_before(rows, F.col("vc"), "_vc").select(
+        "id", "_chunk", "epoch_s", "seq", (F.col("vc") < F.coalesce("_vc", F.lit(0))).alias("falling")
     )
-    ordered = (
-        rows.join(prev_chunk, on=["id", "_chunk"])
-        .repartition("id", "_chunk")
-        .sortWithinPartitions("id", "_chunk", "epoch_s", "seq")
+    rows = _row_before(rows, F.struct("epoch_s", "falling"), "_before")
+    starts = (
+        F.col("_before").isNull() | F.col("_before.falling") | (F.col("epoch_s") - F.col("_before.epoch_s") > delay)
     )
-    # Small (a few rows per sensor and chunk) and read twice below: keep it
-    # rather than simulate the chunks twice.
-    transitions = ordered.groupBy("id", "_chunk").applyInPandas(
-        _chunk_transitions(delay, chunk), schema=_TRANSITIONS
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    picks = (
-        transitions.where(F.col("kind") == "exit")
-        .groupBy("id")
-        .applyInPandas(_compose(delay, chunk), schema=_PICKS)
+    order = Window.partitionBy("id", "_chunk").orderBy("epoch_s", "seq")
+    rows = rows.withColumn("_run", F.sum(starts.cast("long")).over(order))
+    # a run that is open at the end of a chunk goes on in the next ones
+    so_far = Window.partitionBy("id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    opened = rows.groupBy("id", "_chunk").agg(F.max("_run").alias("_runs")).select(
+        "id", "_chunk",
+        F.last(F.when(F.col("_runs") > 0, F.struct("_chunk", F.col("_runs").alias("_run"))), ignorenulls=True)
+        .over(so_far).alias("_open"),
     )
-    between = picks.where(F.col("armed").isNotNull()).select("id", "armed")
-    inside = (
-        transitions.where(F.col("kind") == "alert")
-        .join(picks.where(F.col("in_state").isNotNull()), ["id", "_chunk", "in_state"], "left_semi")
-        .select("id", F.col("value").alias("armed"))
+    own = F.when(F.col("_run") > 0, F.struct("_chunk", "_run")).otherwise(F.col("_open"))
+    runs = (
+        rows.join(opened, ["id", "_chunk"])
+        .groupBy("id", own.alias("_key"))
+        .agg(F.array_sort(F.collect_list(F.struct("epoch_s", "seq", "falling"))).alias("readings"))
     )
-    alerts = between.unionByName(inside)
-    return alerts.select(
+    nothing = F.lit(None).cast("long")
+
+    def step(state, r):
+        fires = r["epoch_s"] > state["armed"] + delay
+        kept = F.when(fires, nothing).otherwise(state["armed"])
+        armed = F.when(r["falling"], nothing).otherwise(F.coalesce(kept, r["epoch_s"]))
+        fired = F.when(fires, F.array_append(state["fired"], state["armed"])).otherwise(state["fired"])
+        return F.struct(armed.alias("armed"), fired.alias("fired"))
+
+    start = F.struct(nothing.alias("armed"), F.array().cast("array<bigint>").alias("fired"))
+    fired = F.aggregate("readings", start, step, lambda s: F.array_compact(F.array_append(s["fired"], s["armed"])))
+    return runs.select("id", F.explode(fired).alias("armed")).select(
         "id",
         F.timestamp_seconds("armed").alias("armed_ts"),
         F.timestamp_seconds(F.col("armed") + F.lit(delay)).alias("alert_ts"),
