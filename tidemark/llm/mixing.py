@@ -102,8 +102,10 @@ def add_rates(table: DataFrame, domains: list, targets: Mapping) -> DataFrame:
     are left out and the others scaled to 1.
     """
     p, k = F.col("domain_shares"), len(domains)
+    if k < 2:
+        return table.withColumn("rate", F.lit(1.0))
     gram = table.agg(*(F.sum(F.col("tokens") * p[i] * p[j]) for i in range(k) for j in range(k))).first()
-    if k < 2 or not gram[0]:
+    if gram[0] is None:
         return table.withColumn("rate", F.lit(1.0))
     gram = np.array(gram).reshape(k, k)
     wanted = np.array([float(targets.get(d, 0)) for d in domains])
