@@ -7,11 +7,12 @@ import json
 import os
 import sys
 
+import pytest
 from pyspark import cloudpickle
 
 from tidemark.sinks.jdbc import sensor_rows, write_jdbc
 from tidemark.sinks.redis_hash import latest_levels, write_hash
-from tidemark.sinks.search_index import bulk_body, search_documents, write_documents
+from tidemark.sinks.search_index import bulk_body, check_reply, search_documents, write_documents
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -93,3 +94,10 @@ def test_jdbc_round_trip(spark, scratch_dir):
     got = sorted((r.ID, r.TS, r.VC) if hasattr(r, "ID") else (r.id, r.ts, r.vc) for r in back.collect())
     expect = sorted([(i, t, v) for i, t, _, v in READINGS] * 2, key=str)
     assert sorted(got, key=str) == expect
+
+
+def test_rejected_documents_raise():
+    check_reply(None)
+    check_reply(b'{"errors":false,"items":[{"index":{"_id":"1","status":201}}]}')
+    with pytest.raises(RuntimeError, match="rejected 1 documents"):
+        check_reply('{"errors":true,"items":[{"index":{"status":201}},{"index":{"status":400,"error":{"type":"mapping"}}}]}')

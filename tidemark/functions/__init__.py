@@ -1,8 +1,7 @@
-"""Column expressions used by the jobs: time, text and strict parsing."""
+"""Column expressions used by the jobs: text and strict parsing."""
 
 from tidemark.functions.parse import strict_int, strict_long, strip_one_cr, utf8_or_null
 from tidemark.functions.text import space_tokens
-from tidemark.functions.time import seconds_ts, millis_ts, micros
 
 __all__ = [
     "strict_int",
@@ -10,7 +9,4 @@ __all__ = [
     "strip_one_cr",
     "utf8_or_null",
     "space_tokens",
-    "seconds_ts",
-    "millis_ts",
-    "micros",
 ]

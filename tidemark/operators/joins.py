@@ -19,10 +19,3 @@ from tidemark.operators.scan import running_count
 def number_occurrences(df: DataFrame, key: str, order: list[str], name: str = "occurrence") -> DataFrame:
     """Number the rows of each ``key`` 1, 2, ... in ``order``."""
     return running_count(df, [key], order, name=name).withColumn(name, F.col(name).cast("int"))
-
-
-def pair_by_occurrence(
-    left: DataFrame, right: DataFrame, key: str, occurrence: str = "occurrence", how: str = "inner"
-) -> DataFrame:
-    """Join numbered rows of two sides on (key, occurrence)."""
-    return left.join(right, on=[key, occurrence], how=how)

@@ -135,7 +135,11 @@ def order_payment_audit(spark: SparkSession, base: str, timeout: int = 900) -> D
         .groupBy("tx_id")
         .agg(F.min(F.struct("epoch_s", "seq", "pay_channel")).alias("_r"))
     )
-    audit = status.join(pay_tx, "order_id", "left").join(first_receipt, "tx_id", "left")
+    # orders without a transaction have no receipt; kept out of the join, they are no hot key
+    paid = status.join(pay_tx, "order_id", "left")
+    audit = paid.where(F.col("tx_id").isNotNull()).join(first_receipt, "tx_id", "left").unionByName(
+        paid.where(F.col("tx_id").isNull()), allowMissingColumns=True
+    )
     receipt_ts = F.timestamp_seconds(F.col("_r.epoch_s"))
     receipt_status = (
         F.when(F.col("tx_id").isNull(), F.lit("no_payment"))

@@ -57,6 +57,22 @@ def http_bulk_sender(hosts: list[str], timeout: float = 30.0) -> Callable[[], Ca
     return make
 
 
+def check_reply(reply: Any) -> None:
+    """Raise if the index rejected a document of a bulk request.
+
+    An index answers a bulk request with success even if single documents
+    fail; a failed task is retried by Spark, and ids make that harmless.
+    """
+    if not reply:
+        return
+    answer = json.loads(reply)
+    if answer.get("errors"):
+        results = [result for item in answer.get("items", []) for result in item.values()]
+        failed = [r for r in results if r.get("error") or r.get("status", 200) >= 300]
+        first = failed[0] if failed else answer
+        raise RuntimeError(f"the search index rejected {len(failed)} documents, first: {first}")
+
+
 def write_documents(docs: DataFrame, sender_factory: Callable[[], Callable[[str], Any]], batch_size: int = 1000) -> None:
     """Send documents in bulk requests of ``batch_size``, per partition."""
 
@@ -66,9 +82,9 @@ def write_documents(docs: DataFrame, sender_factory: Callable[[], Callable[[str]
         for r in rows:
             batch.append(r.asDict())
             if len(batch) >= batch_size:
-                sender(bulk_body(batch))
+                check_reply(sender(bulk_body(batch)))
                 batch = []
         if batch:
-            sender(bulk_body(batch))
+            check_reply(sender(bulk_body(batch)))
 
     docs.foreachPartition(send)

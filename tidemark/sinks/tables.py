@@ -1,9 +1,8 @@
-"""Writing results as tables (Parquet folders) in batch and streaming."""
+"""Writing results as tables (Parquet folders)."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 
 def write_result(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
@@ -18,13 +17,3 @@ def write_routes(df: DataFrame, route_col: str, path: str, mode: str = "overwrit
     """Write every route to its own output in one pass over the input:
     ``path/<route_col>=<value>/`` holds that route's rows."""
     df.write.mode(mode).partitionBy(route_col).parquet(path)
-
-
-def append_stream(df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Append a streaming result to a Parquet table, exactly once, with its
-    progress in ``checkpoint``."""
-    writer = df.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
-    writer = writer.outputMode("append")
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()

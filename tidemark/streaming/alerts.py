@@ -116,11 +116,14 @@ def start_click_blacklist(
     output: str,
     checkpoint: str,
     limit: int = 100,
-    delay: str = "1 minute",
+    delay: str = "1 day",
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Cap clicks per (user, ad, UTC day): 'pass' rows go to
-    ``output/passed``, the single 'alarm' per key to ``output/alerts``."""
+    ``output/passed``, the single 'alarm' per key to ``output/alerts``.
+
+    Rows are routed as they arrive.  ``delay`` only says how long counters
+    are kept and how late a click may be; Spark drops later ones."""
     use_rocksdb(clicks.sparkSession)
     keyed = (
         clicks.withColumn("ts", F.timestamp_seconds("epoch_s"))
@@ -331,12 +334,14 @@ def start_order_timeout(
     checkpoint: str,
     timeout: int = 900,
     grace: int = 3600,
-    delay: str = "1 minute",
+    delay: str | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Order statuses appended to ``output/all``; unpaid and late ones also
     to ``output/timeouts``.  An order can appear as 'unpaid' and later as
-    'paid_late'; the latest row per order is its status."""
+    'paid_late'; the latest row per order is its status.  Events may arrive
+    as late as ``delay``, the grace period by default; a status waits for it."""
+    delay = delay or f"{grace} seconds"
     use_rocksdb(orders.sparkSession)
     rows = (
         orders.where(F.col("event_type").isin("create", "pay"))
