@@ -8,7 +8,7 @@ is exact.  Used by the command line and by the tests.
 
 from __future__ import annotations
 
-from tidemark.plans import shop, sensors, lateness, ads, logins, marketing, text, orders, feed, weblog, sinks, udfs
+from tidemark.plans import journeys, shop, sensors, lateness, ads, logins, marketing, text, orders, feed, weblog, sinks, udfs
 
 JOBS = {
     "hot_items": shop.hot_items,
@@ -21,6 +21,9 @@ JOBS = {
     "hourly_page_views": shop.hourly_page_views,
     "hourly_unique_visitors": shop.hourly_unique_visitors,
     "running_distinct": shop.running_distinct,
+    "remove_redeliveries": journeys.remove_redeliveries,
+    "purchase_funnel": journeys.purchase_funnel,
+    "purchase_attribution": journeys.purchase_attribution,
     "keyed_counter": sensors.keyed_counter,
     "keyed_list_state": sensors.keyed_list_state,
     "keyed_map_state": sensors.keyed_map_state,
@@ -101,6 +104,9 @@ REFERENCE_SQL = {
     "hourly_page_views": shop.HOURLY_PAGE_VIEWS_SQL,
     "hourly_unique_visitors": shop.HOURLY_UNIQUE_VISITORS_SQL,
     "running_distinct": shop.RUNNING_DISTINCT_SQL,
+    "remove_redeliveries": journeys.REMOVE_REDELIVERIES_SQL,
+    "purchase_funnel": journeys.PURCHASE_FUNNEL_SQL,
+    "purchase_attribution": journeys.PURCHASE_ATTRIBUTION_SQL,
     "keyed_counter": sensors.KEYED_COUNTER_SQL,
     "keyed_list_state": sensors.KEYED_LIST_STATE_SQL,
     "keyed_map_state": sensors.KEYED_MAP_STATE_SQL,
