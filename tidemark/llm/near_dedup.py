@@ -14,9 +14,10 @@ filled, so most shingles cost one hash.
 
 Registers are hashed in bands of five.  In each bucket that texts share, all
 members are compared with one centre and not with one another; the next
-rounds take eight other centres and compare only what is still unconnected,
-until a round finds no link.  The work stays in proportion to the members of
-buckets, also in groups of many thousand copies.
+turns take eight other centres and compare only what is still unconnected,
+until a turn finds no link.  Signatures that agree in too few registers save
+reading the texts.  The work stays in proportion to the members of buckets,
+also in groups of many thousand copies.
 
 Null and empty texts have no shingles: they are copies of one another.  Equal
 texts are always in one class and are compared once.
@@ -28,14 +29,15 @@ import os
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tidemark.llm.components import components
 from tidemark.llm.groups import attach
 from tidemark.llm.names import unused
 from tidemark.llm.scratch import written
-from tidemark.llm.shingles import mix, shingles, weighted
+from tidemark.llm.shingles import OWNER_SHIFT, mix, shingles, weighted
 
 SIMILARITY = 0.8
 _ROWS = 5
@@ -43,8 +45,11 @@ _BANDS = 16
 _REGISTERS = _ROWS * _BANDS
 #: Pairs of one centre that a task compares.
 _PAIRS = 2000
-#: Centres per bucket in every round after the first.
+#: Centres per bucket in every turn after the first.
 _CENTRES = 8
+#: Texts that agree in fewer registers are not compared.  Of pairs with a
+#: similarity of 0.8, one in a million agrees in fewer.
+_LEAST_AGREEMENT = 46
 
 
 def _uniform(x: np.ndarray) -> np.ndarray:
@@ -53,20 +58,24 @@ def _uniform(x: np.ndarray) -> np.ndarray:
 
 def signatures(texts, registers: int = _REGISTERS) -> np.ndarray:
     """BagMinHash signature of every text, one row each; zeros without words."""
-    element, owner, count = weighted(*shingles(texts))
+    shingle, count = weighted(*shingles(texts))
+    owner = (shingle >> OWNER_SHIFT).astype(np.int64)
+    element = shingle & ((np.uint64(1) << OWNER_SHIFT) - np.uint64(1))
     out = np.zeros((len(texts), registers), np.uint64)
     total = np.bincount(owner, weights=count, minlength=len(texts))
     open_ = total > 0
-    slack = 6.0
+    slack = 2.0
     while open_.any():
         limit = np.where(open_, registers / np.maximum(total, 1) * (np.log(registers) + slack), -1.0)
-        mine = open_[owner]
-        bands = np.where(mine, 1 + np.ceil(np.log2(count)).astype(int), 0)
-        at = np.repeat(np.arange(len(element)), bands)
-        band = np.arange(len(at)) - np.repeat(np.cumsum(bands) - bands, bands)
-        low = np.where(band == 0, 0.0, 2.0 ** (band - 1))
-        width = np.where(band == 0, 1.0, low)
+        # band 0 is all that a shingle that occurs once has
+        at = np.flatnonzero(open_[owner])
+        repeated = at[count[at] > 1]
+        more = np.ceil(np.log2(count[repeated])).astype(np.int64)
+        band = np.concatenate([np.zeros(len(at), np.int64), *(np.full((more >= k).sum(), k) for k in range(1, more.max(initial=0) + 1))])
+        at = np.concatenate([at, *(repeated[more >= k] for k in range(1, more.max(initial=0) + 1))])
+        width = 2.0 ** np.maximum(band - 1, 0)
         seed = mix(element[at] + band.astype(np.uint64) * np.uint64(0xD1342543DE82EF95))
+        most = limit[owner[at]]
         time = np.zeros(len(at))
         times, cells, marks = [], [], []
         step = 0
@@ -74,30 +83,31 @@ def signatures(texts, registers: int = _REGISTERS) -> np.ndarray:
             step += 1
             point = mix(seed + np.uint64(step * 0x9E3779B97F4A7C15 % 2**64))
             time = time - np.log(_uniform(point)) / width
-            alive = time <= limit[owner[at]]
-            at, low, width, seed, time, point = (x[alive] for x in (at, low, width, seed, time, point))
-            place = mix(point ^ np.uint64(0xA0761D6478BD642F))
-            below = low + _uniform(mix(place)) * width < count[at]
-            times.append(time[below])
-            cells.append(owner[at][below] * registers + (place[below] % np.uint64(registers)).astype(np.int64))
-            marks.append(point[below])
+            alive = np.flatnonzero(time <= most)
+            at, band, width, seed, time, most, point = (x[alive] for x in (at, band, width, seed, time, most, point))
+            # the time comes from the upper 53 bits, the register from the others
+            register = ((point & np.uint64(2047)) * np.uint64(registers) >> np.uint64(11)).astype(np.int64)
+            cell = owner[at] * registers + register
+            upper = np.flatnonzero(band)
+            above = upper[width[upper] * (1 + _uniform(mix(point[upper]))) >= count[at[upper]]]
+            times.append(np.delete(time, above))
+            cells.append(np.delete(cell, above))
+            marks.append(np.delete(point, above))
         time, cell, mark = np.concatenate(times), np.concatenate(cells), np.concatenate(marks)
-        order = np.lexsort((time, cell))
-        cell, mark = cell[order], mark[order]
-        first = np.ones(len(cell), bool)
-        first[1:] = cell[1:] != cell[:-1]
+        earliest = np.full(out.size, np.inf)
+        np.minimum.at(earliest, cell, time)
+        first = time == earliest[cell]
         out.reshape(-1)[cell[first]] = mark[first]
-        filled = np.bincount(cell[first] // registers, minlength=len(texts)) == registers
-        open_ &= ~filled
+        open_ &= np.isinf(earliest.reshape(out.shape)).any(axis=1)
         slack *= 2
     return out
 
 
-def _pieces(size: np.ndarray, most: int = 2_000_000):
-    """Ranges of rows with about ``most`` characters together."""
+def _pieces(size: np.ndarray, most: int = 500_000):
+    """Ranges of rows with about ``most`` characters together, and no more rows than that."""
     begin, total = 0, 0
     for i, n in enumerate(size):
-        total += n
+        total += n + 1
         if total >= most:
             yield slice(begin, i + 1)
             begin, total = i + 1, 0
@@ -105,25 +115,43 @@ def _pieces(size: np.ndarray, most: int = 2_000_000):
         yield slice(begin, len(size))
 
 
-def _bucket_hashes(frames):
+def _hashed(frames):
+    places = np.arange(16, dtype=np.uint64) * np.uint64(4)
     for frame in frames:
         for part in _pieces(frame["text"].str.len().to_numpy()):
             signature = signatures(frame["text"].iloc[part].tolist())
             folded = np.zeros((len(signature), _BANDS), np.uint64)
             for row in range(_ROWS):
                 folded = mix(folded + signature[:, row::_ROWS])
-            yield pd.DataFrame({"text_key": frame["text_key"].iloc[part].array, "buckets": list(folded.view(np.int64))})
+            digits = (mix(signature) >> np.uint64(60)).reshape(len(signature), -1, 16)
+            yield pd.DataFrame({
+                "text_key": frame["text_key"].iloc[part].array,
+                "marks": list(np.bitwise_or.reduce(digits << places, axis=2).view(np.int64)),
+                "buckets": list(folded.view(np.int64)),
+            })
+
+
+def _agreement(left: str, right: str) -> Column:
+    """Registers in which two ``marks``, with four bits for each register, agree."""
+    same = F.lit(_REGISTERS)
+    for i in range(_REGISTERS // 16):
+        x = F.get(left, F.lit(i)).bitwiseXOR(F.get(right, F.lit(i)))
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
+        same = same - F.bit_count(x.bitwiseAND(F.lit(0x1111111111111111)))
+    return same
 
 
 def similarities(left, right) -> np.ndarray:
     """Weighted Jaccard similarity of the texts in each place."""
     n = len(left)
-    a, b = weighted(*shingles(left)), weighted(*shingles(right))
-    element, owner, count = (np.concatenate(x) for x in zip(a, b))
-    order = np.lexsort((element, owner))
-    element, owner, count = element[order], owner[order], count[order]
-    same = (element[1:] == element[:-1]) & (owner[1:] == owner[:-1])
-    shared = np.bincount(owner[1:][same], np.minimum(count[1:], count[:-1])[same], n)
+    (a, a_count), (b, b_count) = weighted(*shingles(left)), weighted(*shingles(right))
+    both, count = np.concatenate([a, b]), np.concatenate([a_count, b_count])
+    order = np.argsort(both, kind="stable")  # merges two sorted runs
+    both, count = both[order], count[order]
+    owner = (both >> OWNER_SHIFT).astype(np.int64)
+    same = np.flatnonzero(both[1:] == both[:-1])
+    shared = np.bincount(owner[same], np.minimum(count[same], count[same + 1]), n)
     total = np.bincount(owner, count, n)
     return np.where(total > 0, shared / np.maximum(total - shared, 1), 1.0)
 
@@ -133,11 +161,15 @@ def _similar(frames):
         for part in _pieces((frame["left_text"].str.len() + frame["right_text"].str.len()).to_numpy()):
             some = frame.iloc[part]
             linked = similarities(some["left_text"].tolist(), some["right_text"].tolist()) >= SIMILARITY
-            yield some.loc[linked, ["a", "b"]]
+            yield some.loc[linked, ["component", "other"]]
 
 
 def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (``a``, and ``b``, its centre) that are similar enough."""
+    """Components that similar pairs connect.
+
+    ``pairs`` has ``a`` and ``b``, its centre, with the ``component`` of one
+    and the ``other`` of the second.
+    """
     spread = pairs.groupBy("b").agg(F.ceil(F.count("*") / _PAIRS).alias("parts")).where("parts > 1")
     parts = F.coalesce("parts", F.lit(1))
     centres = (
@@ -146,49 +178,70 @@ def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     )
     return (
         pairs.join(spread, "b", "left")
-        .select("a", "b", (F.pmod(F.hash("a"), parts) + 1).alias("part"))
+        .withColumn("part", F.pmod(F.hash("a"), parts) + 1)
         .join(texts.select(F.col("text_key").alias("a"), F.col("text").alias("left_text")), "a")
         .join(centres, ["b", "part"])
-        .select("a", "b", "left_text", "right_text")
-        .mapInPandas(_similar, "a string, b string")
+        .select("component", "other", "left_text", "right_text")
+        .mapInPandas(_similar, "component string, other string")
+        .select(F.col("component").alias("a"), F.col("other").alias("b"))
+    )
+
+
+def _candidates(state: DataFrame, turn: int) -> DataFrame:
+    """Pairs of a text and a centre of one of its buckets that may be similar and are not connected.
+
+    The first turn takes one centre per bucket and each text's likeliest pair,
+    which connects most copies.  The second takes eight centres per bucket and
+    all their pairs, so buckets of up to eight texts are through with it.
+    """
+    members = state.select("text_key", "marks", "component", F.explode("buckets").alias("bucket"))
+    apart = members.groupBy("bucket").agg(
+        F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("n")
+    )
+    apart = apart.where((F.col("least") != F.col("most")) & (F.col("n") > (_CENTRES if turn > 1 else 1)))
+    members = members.join(apart.select("bucket"), "bucket")
+    # one order for all buckets: those of one group share their centres
+    order = Window.partitionBy("bucket").orderBy(F.xxhash64("text_key", F.lit(turn)), "text_key")
+    centres = (
+        members.withColumn("place", F.row_number().over(order)).where(F.col("place") <= (_CENTRES if turn else 1))
+        .select("bucket", F.col("text_key").alias("b"), F.col("marks").alias("b_marks"), F.col("component").alias("other"))
+    )
+    pairs = (
+        members.join(centres, "bucket").where("component != other")
+        .withColumn("agreement", _agreement("marks", "b_marks")).where(F.col("agreement") >= _LEAST_AGREEMENT)
+        .select(F.col("text_key").alias("a"), "b", "component", "other", "agreement")
     )
+    if turn:
+        return pairs.drop("agreement").distinct()
+    best = pairs.groupBy("a", "component").agg(F.max(F.struct("agreement", "b", "other")).alias("best"))
+    return best.select("a", "best.b", "component", "best.other")
 
 
 def text_classes(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``text_key`` (MD5 of the text) and ``component`` of every text in a class with others."""
+    """``text_key`` (MD5 of the text) and ``component`` of every text that shares a bucket."""
     keyed = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text")).select(F.md5("text").alias("text_key"), "text")
-    hashed = keyed.mapInPandas(_bucket_hashes, "text_key string, buckets array<bigint>").dropDuplicates(["text_key"])
-    members = hashed.select("text_key", F.posexplode("buckets").alias("band", "bucket"))
-    members = written(members.select("text_key", F.xxhash64("band", "bucket").alias("bucket")), "buckets")
+    hashed = keyed.mapInPandas(_hashed, "text_key string, marks array<bigint>, buckets array<bigint>").distinct()
+    # a bucket's hash differs from band to band
+    buckets = F.transform("buckets", lambda bucket, band: F.xxhash64(band, bucket))
+    hashed = written(hashed.withColumn("buckets", buckets), "signatures")
+    members = hashed.select("text_key", F.explode("buckets").alias("bucket"))
     crowded = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = written(members.join(crowded, "bucket"), "crowded")
-    texts = keyed.join(members.select("text_key").distinct(), "text_key").dropDuplicates(["text_key"])
-    texts = written(texts, "texts")
-    tested = links = None
-    labels = members.select(F.col("text_key").alias("node"), F.col("text_key").alias("component")).limit(0)
+    crowded = written(members.join(crowded, "bucket").select("text_key").distinct(), "crowded")
+    texts = written(keyed.join(crowded, "text_key").dropDuplicates(["text_key"]), "texts")
+    state = hashed.join(crowded, "text_key").withColumn("component", F.col("text_key"))
     turn = 0
     while True:
-        now = members.join(labels.withColumnRenamed("node", "text_key"), "text_key", "left").select(
-            "bucket", "text_key", F.coalesce("component", "text_key").alias("component")
-        )
-        apart = now.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-        now = now.join(apart.where("least != most").select("bucket"), "bucket")
-        # the first centres are the least keys, which buckets of one group often share
-        ranks = [F.xxhash64("text_key", F.lit(turn), F.lit(i)) for i in range(_CENTRES)] if turn else [F.lit(0)]
-        centres = now.groupBy("bucket").agg(
-            F.array(*(F.min(F.struct(rank.alias("rank"), "text_key", "component")) for rank in ranks)).alias("centres")
-        ).select("bucket", F.explode("centres").alias("c"))
-        centres = centres.select("bucket", F.col("c.text_key").alias("b"), F.col("c.component").alias("other"))
-        pairs = now.join(centres, "bucket").where("component != other").select(F.col("text_key").alias("a"), "b").distinct()
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = written(pairs, "pairs")
-        found = written(_links(pairs, texts), "links")
-        if found.isEmpty():
-            return labels.withColumnRenamed("node", "text_key")
-        tested = pairs if tested is None else tested.unionByName(pairs)
-        links = found if links is None else links.unionByName(found)
-        labels = components(links)
+        pairs = written(_candidates(state, turn), "pairs")
+        links = written(_links(pairs, texts), "links")
+        if not links.isEmpty():
+            merged = components(links).toDF("old", "new")
+            state = written(
+                state.join(merged, F.col("component") == F.col("old"), "left")
+                .select("text_key", "marks", "buckets", F.coalesce("new", "component").alias("component")),
+                "state",
+            )
+        elif turn:
+            return state.select("text_key", "component")
         turn += 1
 
 

@@ -11,6 +11,8 @@ import numpy as np
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _PIECE = 1 << 19
+#: Bits of a shingle's hash; the bits above hold the text that it belongs to.
+OWNER_SHIFT = np.uint64(44)
 
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
@@ -100,11 +102,15 @@ def shingles(texts, words: int = 5) -> tuple[np.ndarray, np.ndarray]:
     return mix(total), owner
 
 
-def weighted(hashes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct (owner, hash) pairs in order, with how often each occurs."""
-    order = np.lexsort((hashes, owner))
-    hashes, owner = hashes[order], owner[order]
-    new = np.ones(len(hashes), bool)
-    new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
+def weighted(hashes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every text's distinct shingles in order, with how often each occurs.
+
+    A shingle is one number, ``OWNER_SHIFT`` bits of hash below its owner, so
+    one plain sort groups the shingles of up to a million texts.
+    """
+    both = (owner.astype(np.uint64) << OWNER_SHIFT) | (hashes >> (np.uint64(64) - OWNER_SHIFT))
+    both.sort()
+    new = np.ones(len(both), bool)
+    new[1:] = both[1:] != both[:-1]
     at = np.flatnonzero(new)
-    return hashes[at], owner[at], np.diff(np.append(at, len(hashes)))
+    return both[at], np.diff(np.append(at, len(both)))
