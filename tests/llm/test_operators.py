@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -71,6 +72,30 @@ def test_near_copies(docs):
     assert {r.doc_id for r in near_dedup.drop_near_copies(docs).collect()} == {1, 5, 8, 9, None}
 
 
+def _bag(text: str) -> Counter:
+    words = text.split()
+    return Counter(zip(*(words[i:] for i in range(5))))
+
+
+def test_near_copies_match_brute_force(spark):
+    # each text changes one more word of the one before, so the ends of a chain differ; one line repeats in all
+    texts = []
+    for chain in range(3):
+        words = _text(20 + chain, 150).split() + "the same closing line".split() * 6
+        for i in range(14):
+            words[i * 10] = f"new{i}"
+            texts.append(" ".join(words))
+    group = list(range(len(texts)))
+    for i, left in enumerate(map(_bag, texts)):
+        for j, right in enumerate(map(_bag, texts[:i])):
+            if (left & right).total() >= 0.8 * (left | right).total():
+                group = [group[j] if g == group[i] else g for g in group]
+    expected = {i: group.index(g) for i, g in enumerate(group)}
+    found = near_dedup.classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == expected
+    assert len(set(expected.values())) == 3
+
+
 def test_reordered_benchmark_passages_are_found(spark):
     item, other = _text(11, 40), _text(12, 40)
     words = item.split()
