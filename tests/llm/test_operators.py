@@ -155,6 +155,14 @@ def test_main_text_of_an_unseen_layout(spark):
     assert got[2].text == got[3].text == "" and got[2].n_chars == 0
 
 
+@pytest.mark.parametrize("script", ["let x = 1", "for (i = 0; i<n; i++) {}", "x = '</scripts>'"])
+def test_text_after_a_script_is_not_hidden(script):
+    # made-up page; the capital I with a dot is two characters in lower case
+    page = html_text.Page(f"<body><p>{'\u0130' * 20}</p><SCRIPT>{script}</SCRIPT><p>Article</p></body>")
+    node = next(node for node, _, text in page.pieces if text == "Article")
+    assert page.tag[page.parent[node]] == "body"
+
+
 def test_longest_url_rule_wins(spark):
     urls = ["http://a.Example.NET/en/x?q", "https://example.net/de/", "http://b.org/fr/", "no scheme", None, "http://net", "x://badexample.com/de/"]
     table = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id int, url string")

@@ -13,6 +13,7 @@ _SPACE = re.compile(r"\s+")
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose content is not shown as text.
 HIDDEN = set("script style noscript template title textarea svg select".split())
+_END = {name: re.compile(rf"</{name}(?=[\s/>])", re.I | re.A) for name in HIDDEN}
 INLINE = set("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd mark q s samp small span strong sub sup time tt u var wbr".split())
 #: Elements that a new one of the same kind ends.
 SIBLING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -35,10 +36,8 @@ class Page:
     def __init__(self, source: str):
         self.tag, self.attrs, self.parent = ["#root"], [""], [-1]
         self.pieces: list[tuple[int, int, str]] = []  # node, block, text
-        block, stack, at, low = 0, [0], 0, None
-        for found in _TAG.finditer(source):
-            if found.start() < at:
-                continue
+        block, stack, at = 0, [0], 0
+        while found := _TAG.search(source, at):
             if found.start() > at:
                 self.pieces.append((stack[-1], block, source[at : found.start()]))
             at = found.end()
@@ -64,9 +63,8 @@ class Page:
             self.attrs.append(found[3])
             self.parent.append(stack[-1])
             if name in HIDDEN:
-                low = source.lower() if low is None else low
-                end = low.find(f"</{name}", at)
-                at = len(source) if end < 0 else end
+                end = _END[name].search(source, at)
+                at = end.start() if end else len(source)
             if name not in VOID and not found[3].rstrip().endswith("/"):
                 stack.append(len(self.tag) - 1)
         if at < len(source):
