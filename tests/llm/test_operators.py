@@ -96,6 +96,16 @@ def test_near_copies_match_brute_force(spark):
     assert len(set(expected.values())) == 3
 
 
+def test_a_pair_within_a_large_group_of_alike_texts_is_found(spark):
+    # all texts share a long opening but are too different to be copies, but for the last and number 114
+    opening = _text(50, 130)
+    texts = [f"{opening} {_text(1000 + i, 20)}" for i in range(300)]
+    texts.append(" ".join(texts[114].split()[:135]) + " " + _text(5114, 15))
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_dedup.classes(rows).collect()}
+    assert found == {i: i if i < 300 else 114 for i in range(301)}
+
+
 def test_reordered_benchmark_passages_are_found(spark):
     item, other = _text(11, 40), _text(12, 40)
     words = item.split()

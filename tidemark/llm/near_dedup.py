@@ -13,11 +13,14 @@ similarity.  Points later than a limit cannot matter once every register is
 filled, so most shingles cost one hash.
 
 Registers are hashed in bands of five.  In each bucket that texts share, all
-members are compared with one centre and not with one another; the next
-turns take eight other centres and compare only what is still unconnected,
-until a turn finds no link.  Signatures that agree in too few registers save
-reading the texts.  The work stays in proportion to the members of buckets,
-also in groups of many thousand copies.
+members are compared with one centre and not with one another, which connects
+most copies.  In the next turns ever more texts become centres, in a fixed
+order, and are compared with what is still unconnected.  A bucket is done when
+all its texts are connected or every one has been a centre, so no two similar
+texts of a bucket stay apart.  Signatures that agree in too few registers save
+reading the texts.  The work is in proportion to the members of buckets, also
+in groups of many thousand copies; only texts that share a bucket and are not
+connected are compared one by one.
 
 Null and empty texts have no shingles: they are copies of one another.  Equal
 texts are always in one class and are compared once.
@@ -45,8 +48,12 @@ _BANDS = 16
 _REGISTERS = _ROWS * _BANDS
 #: Pairs of one centre that a task compares.
 _PAIRS = 2000
-#: Centres per bucket in every turn after the first.
+#: Centres per bucket in the second turn, and the growth of their number in later ones.
 _CENTRES = 8
+#: Places in the order in which texts become centres.
+_PLACES = 2**52
+#: Texts of one bucket that a task holds against its centres.
+_MEMBERS = 1000
 #: Texts that agree in fewer registers are not compared.  Of pairs with a
 #: similarity of 0.8, one in a million agrees in fewer.
 _LEAST_AGREEMENT = 46
@@ -187,27 +194,40 @@ def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(state: DataFrame, turn: int) -> DataFrame:
+def _apart(state: DataFrame, done: int) -> DataFrame:
+    """Buckets of more than ``done`` texts that are not all connected, with their size ``n`` and ``first`` place."""
+    return (
+        state.select("component", "place", F.explode("buckets").alias("bucket")).groupBy("bucket")
+        .agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("n"), F.min("place").alias("first"))
+        .where((F.col("least") != F.col("most")) & (F.col("n") > done)).select("bucket", "n", "first")
+    )
+
+
+def _candidates(state: DataFrame, apart: DataFrame, turn: int) -> DataFrame:
     """Pairs of a text and a centre of one of its buckets that may be similar and are not connected.
 
     The first turn takes one centre per bucket and each text's likeliest pair,
-    which connects most copies.  The second takes eight centres per bucket and
-    all their pairs, so buckets of up to eight texts are through with it.
+    which connects most copies.  The next ones take all pairs of the first 8,
+    64, 512 ... centres, as spread by place, with the texts that come later.
     """
-    members = state.select("text_key", "marks", "component", F.explode("buckets").alias("bucket"))
-    apart = members.groupBy("bucket").agg(
-        F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("n")
+    members = (
+        state.select("text_key", "marks", "component", "place", F.explode("buckets").alias("bucket"))
+        .join(apart, "bucket").withColumn("parts", F.ceil(F.col("n") / _MEMBERS))
     )
-    apart = apart.where((F.col("least") != F.col("most")) & (F.col("n") > (_CENTRES if turn > 1 else 1)))
-    members = members.join(apart.select("bucket"), "bucket")
-    # one order for all buckets: those of one group share their centres
-    order = Window.partitionBy("bucket").orderBy(F.xxhash64("text_key", F.lit(turn)), "text_key")
-    centres = (
-        members.withColumn("place", F.row_number().over(order)).where(F.col("place") <= (_CENTRES if turn else 1))
-        .select("bucket", F.col("text_key").alias("b"), F.col("marks").alias("b_marks"), F.col("component").alias("other"))
+    step = F.lit(_PLACES) / F.col("n")
+    if turn:
+        done = _CENTRES ** (turn - 1) if turn > 1 else 0
+        chosen = (F.col("place") >= step * done) & (F.col("place") < step * _CENTRES**turn)
+    else:
+        chosen = F.col("place") == F.col("first")
+    centres = members.where(chosen).select(
+        "bucket", F.explode(F.sequence(F.lit(1), "parts")).alias("part"), F.col("text_key").alias("b"),
+        F.col("marks").alias("b_marks"), F.col("component").alias("other"), F.col("place").alias("b_place"),
     )
+    later = F.struct("place", "text_key") > F.struct("b_place", "b")
     pairs = (
-        members.join(centres, "bucket").where("component != other")
+        members.withColumn("part", F.pmod(F.hash("text_key"), "parts") + 1)
+        .join(centres, ["bucket", "part"]).where((F.col("component") != F.col("other")) & later)
         .withColumn("agreement", _agreement("marks", "b_marks")).where(F.col("agreement") >= _LEAST_AGREEMENT)
         .select(F.col("text_key").alias("a"), "b", "component", "other", "agreement")
     )
@@ -228,21 +248,24 @@ def text_classes(docs: DataFrame, text: str = "text") -> DataFrame:
     crowded = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     crowded = written(members.join(crowded, "bucket").select("text_key").distinct(), "crowded")
     texts = written(keyed.join(crowded, "text_key").dropDuplicates(["text_key"]), "texts")
-    state = hashed.join(crowded, "text_key").withColumn("component", F.col("text_key"))
+    # one order for all buckets: those of one group share their centres
+    place = F.pmod(F.xxhash64("text_key"), F.lit(_PLACES))
+    state = hashed.join(crowded, "text_key").withColumns({"component": F.col("text_key"), "place": place})
     turn = 0
-    while True:
-        pairs = written(_candidates(state, turn), "pairs")
+    apart = written(_apart(state, 0), "apart")
+    while not apart.isEmpty():
+        pairs = written(_candidates(state, apart, turn), "pairs")
         links = written(_links(pairs, texts), "links")
         if not links.isEmpty():
             merged = components(links).toDF("old", "new")
             state = written(
                 state.join(merged, F.col("component") == F.col("old"), "left")
-                .select("text_key", "marks", "buckets", F.coalesce("new", "component").alias("component")),
+                .select("text_key", "marks", "buckets", "place", F.coalesce("new", "component").alias("component")),
                 "state",
             )
-        elif turn:
-            return state.select("text_key", "component")
+        apart = written(_apart(state, _CENTRES**turn if turn else 0), "apart")
         turn += 1
+    return state.select("text_key", "component")
 
 
 def classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
