@@ -211,6 +211,17 @@ def test_licences(spark):
     assert got == {1: (["MIT"], True), 2: (["MIT"], False), 3: ([], False), 4: ([], False), 5: ([], False)}
 
 
+def test_common_licences_are_found(spark):
+    known = licences.known_licences()
+    header = dict(licences.HEADERS)["GPL-3.0"]
+    rows = [(name, text) for name, text in known if len(text) > 1000]
+    rows += [("GPL-3.0", f"# A tool\n#\n# {header}\n#\nimport os"), ("MPL-2.0", "x\nReleased under the Mozilla Public License 2.0.")]
+    table = spark.createDataFrame(rows, "name string, text string")
+    got = licences.scan(table, spark.createDataFrame(known, "licence string, text string")).collect()
+    assert {"BSD-3-Clause", "Apache-2.0", "GPL-2.0", "LGPL-2.1", "MPL-2.0"} <= {r.name for r in got}
+    assert [r.name for r in got if r.name not in r.licences] == []
+
+
 def test_token_ledger(spark, scratch_dir):
     schema = "source string, lang string, tokenizer string, tokens long, chars long"
     old = spark.createDataFrame([("a", "en", "v1", 10, 40), ("a", "en", "v1", 5, 20), (None, None, "v1", 1, 2)], schema)
