@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -222,6 +223,21 @@ def test_common_licences_are_found(spark):
     assert [r.name for r in got if r.name not in r.licences] == []
 
 
+def test_licences_are_found_at_any_line_width(spark):
+    known = licences.known_licences()
+    owned = re.compile(r"copyright\W*(\(c\)|\[|\d)", re.I)  # lines that name an owner stay whole
+    rows = [
+        (name, width, "Copyright Jane Doe\n\n" + "\n\n".join(
+            part if owned.search(part) else textwrap.fill(part, width, break_on_hyphens=False, break_long_words=False)
+            for part in re.split(r"\n\s*\n", text)
+        ))
+        for name, text in known if len(text) > 600 for width in (50, 64, 72, 79, 80, 100)
+    ]
+    table = spark.createDataFrame(rows, "name string, width int, text string")
+    got = licences.scan(table, spark.createDataFrame(known, "licence string, text string")).collect()
+    assert [(r.name, r.width) for r in got if r.name not in r.licences] == []
+
+
 def test_token_ledger(spark, scratch_dir):
     schema = "source string, lang string, tokenizer string, tokens long, chars long"
     old = spark.createDataFrame([("a", "en", "v1", 10, 40), ("a", "en", "v1", 5, 20), (None, None, "v1", 1, 2)], schema)

@@ -118,6 +118,13 @@ later version.""")
 SPELLINGS = (("licence", "license"), ("merchantibility", "merchantability"), ("non infringement", "noninfringement"))
 
 
+#: Lines that say whose a work is: with a sign, a year or a name, unlike sentences that wrap at the word "copyright".
+_COPYRIGHT = (
+    r"(?m)^[^\w\n]*(?:(?i:copyright[^\w\n]*(?:\(c\)|©|[12]\d{3}|year\b|yyyy\b)|©|\(c\)[^\w\n]*(?:copyright\b|[12]\d{3}))"
+    r"|[Cc]opyright:?[ \t]+(?:by[ \t]+)?(?:[Tt]he[ \t]+)?(?!(?i:notice|holder|owner|licen[cs]e|law|statement|and\b))\p{Lu})[^\n]*$"
+)
+
+
 def known_licences() -> list[tuple[str, str]]:
     """Identifiers and texts of the known licences: full texts, also without their appendix, and notices."""
     known = [*KNOWN, *HEADERS]
@@ -130,11 +137,10 @@ def known_licences() -> list[tuple[str, str]]:
 
 def canonical(text: Column) -> Column:
     """``text`` in canonical form, with its line ends kept."""
-    text = F.lower(F.coalesce(text, F.lit("")))
-    text = F.regexp_replace(text, r"(?m)^\W*(?:copyright\b(?! holder)|\(c\)|©)[^\n]*$", "")
+    text = F.lower(F.regexp_replace(F.coalesce(text, F.lit("")), _COPYRIGHT, ""))
     text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
     for spelling, usual in SPELLINGS:
-        text = F.replace(text, F.lit(spelling), F.lit(usual))
+        text = F.regexp_replace(text, spelling.replace(" ", r"\s+"), usual)
     return text
 
 
