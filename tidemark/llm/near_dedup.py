@@ -12,15 +12,17 @@ two texts agree in a register with a probability that equals their
 similarity.  Points later than a limit cannot matter once every register is
 filled, so most shingles cost one hash.
 
-Registers are hashed in bands of five.  In each bucket that texts share, all
-members are compared with one centre and not with one another, which connects
-most copies.  In the next turns ever more texts become centres, in a fixed
-order, and are compared with what is still unconnected.  A bucket is done when
-all its texts are connected or every one has been a centre, so no two similar
-texts of a bucket stay apart.  Signatures that agree in too few registers save
-reading the texts.  The work is in proportion to the members of buckets, also
-in groups of many thousand copies; only texts that share a bucket and are not
-connected are compared one by one.
+Registers are hashed in bands of five, and texts that share a band's hash
+share a bucket.  Buckets are searched in three steps, none of which grows with
+the square of a group:
+
+1. Every text is compared with the centre of one of its buckets: the member
+   whose buckets hold the most texts, which is the one most like the others.
+   This connects most copies, also in groups of many thousand.
+2. Small buckets whose texts are still apart are compared pair by pair.
+3. In large ones every text is looked up by its rarest shingles.  Two texts with
+   a similarity of 0.8 must share one of them, so texts that have only a common
+   template in common never meet.  Within these buckets the search is exact.
 
 Null and empty texts have no shingles: they are copies of one another.  Equal
 texts are always in one class and are compared once.
@@ -48,15 +50,13 @@ _BANDS = 16
 _REGISTERS = _ROWS * _BANDS
 #: Pairs of one centre that a task compares.
 _PAIRS = 2000
-#: Centres per bucket in the second turn, and the growth of their number in later ones.
-_CENTRES = 8
-#: Places in the order in which texts become centres.
-_PLACES = 2**52
-#: Texts of one bucket that a task holds against its centres.
-_MEMBERS = 1000
+#: Largest bucket that is compared pair by pair.
+_SMALL = 12
 #: Texts that agree in fewer registers are not compared.  Of pairs with a
-#: similarity of 0.8, one in a million agrees in fewer.
-_LEAST_AGREEMENT = 46
+#: similarity of 0.8, fewer than one in ten billion agree in so few.
+_LEAST_AGREEMENT = 40
+#: Logarithm of the ratio between neighbouring classes of text sizes.
+_CLASS = 0.05
 
 
 def _uniform(x: np.ndarray) -> np.ndarray:
@@ -194,47 +194,138 @@ def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def _apart(state: DataFrame, done: int) -> DataFrame:
-    """Buckets of more than ``done`` texts that are not all connected, with their size ``n`` and ``first`` place."""
+def _apart(state: DataFrame) -> DataFrame:
+    """Buckets whose texts are not all connected, with their size ``n`` and ``centre``."""
     return (
-        state.select("component", "place", F.explode("buckets").alias("bucket")).groupBy("bucket")
-        .agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("n"), F.min("place").alias("first"))
-        .where((F.col("least") != F.col("most")) & (F.col("n") > done)).select("bucket", "n", "first")
+        state.select("text_key", "marks", "component", "likeness", F.explode("buckets").alias("bucket"))
+        .groupBy("bucket").agg(
+            F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("n"),
+            F.max(F.struct("likeness", "text_key", "marks", "component")).alias("centre"),
+        )
+        .where("least != most").select("bucket", "n", "centre")
     )
 
 
-def _candidates(state: DataFrame, apart: DataFrame, turn: int) -> DataFrame:
-    """Pairs of a text and a centre of one of its buckets that may be similar and are not connected.
+def _members(state: DataFrame, apart: DataFrame) -> DataFrame:
+    return state.select("text_key", "marks", "component", F.explode("buckets").alias("bucket")).join(apart, "bucket")
 
-    The first turn takes one centre per bucket and each text's likeliest pair,
-    which connects most copies.  The next ones take all pairs of the first 8,
-    64, 512 ... centres, as spread by place, with the texts that come later.
+
+def _centre_pairs(state: DataFrame) -> DataFrame:
+    """Every text with the likeliest centre among its buckets."""
+    return (
+        _members(state, _apart(state)).where("text_key != centre.text_key")
+        .withColumn("agreement", _agreement("marks", "centre.marks"))
+        .where(F.col("agreement") >= _LEAST_AGREEMENT)
+        .groupBy(F.col("text_key").alias("a"), "component").agg(F.max(F.struct("agreement", "centre")).alias("best"))
+        .select("a", F.col("best.centre.text_key").alias("b"), "component", F.col("best.centre.component").alias("other"))
+    )
+
+
+def _small_pairs(state: DataFrame, apart: DataFrame) -> DataFrame:
+    """Pairs of texts that share a small bucket and are not connected."""
+    left = _members(state, apart.where(F.col("n") <= _SMALL).select("bucket"))
+    right = left.select("bucket", *(F.col(c).alias(f"b_{c}") for c in ("text_key", "marks", "component")))
+    likely = _agreement("marks", "b_marks") >= _LEAST_AGREEMENT
+    return (
+        left.join(right, "bucket")
+        .where((F.col("text_key") < F.col("b_text_key")) & (F.col("component") != F.col("b_component")) & likely)
+        .select(F.col("text_key").alias("a"), F.col("b_text_key").alias("b"), "component", F.col("b_component").alias("other"))
+        .distinct()
+    )
+
+
+def _elements(frames):
+    """Every text's shingles as a set: the n-th occurrence of a shingle is an element of its own."""
+    for frame in frames:
+        for part in _pieces(frame["text"].str.len().to_numpy()):
+            some = frame.iloc[part]
+            hashed, count = weighted(*shingles(some["text"].tolist()))
+            owner = np.repeat((hashed >> OWNER_SHIFT).astype(np.int64), count)
+            first = np.repeat(np.cumsum(count) - count, count)
+            element = np.repeat(hashed & ((np.uint64(1) << OWNER_SHIFT) - np.uint64(1)), count)
+            element = mix(element + (np.arange(len(element)) - first).astype(np.uint64) * np.uint64(0xD1342543DE82EF95))
+            yield pd.DataFrame({
+                "text_key": some["text_key"].array,
+                "elements": np.split(element.view(np.int64), np.searchsorted(owner, np.arange(1, len(some)))),
+            })
+
+
+def _rare_elements(crowded: DataFrame, texts: DataFrame) -> DataFrame:
+    """The rarest elements of every text, with the text's ``size`` and the element's ``place`` in it.
+
+    The order, rarest first, is the same for all texts.  A text that is at
+    least as similar as ``SIMILARITY`` lacks at most a share of
+    1 - ``SIMILARITY`` of the elements, so the elements beyond that many need
+    not be looked up.  Elements of one text alone only take up places.
     """
-    members = (
-        state.select("text_key", "marks", "component", "place", F.explode("buckets").alias("bucket"))
-        .join(apart, "bucket").withColumn("parts", F.ceil(F.col("n") / _MEMBERS))
+    elements = written(
+        texts.join(crowded, "text_key", "left_semi").select("text_key", "text")
+        .mapInPandas(_elements, "text_key string, elements array<bigint>")
+        .select("text_key", F.size("elements").alias("size"), F.explode("elements").alias("number"))
+        .select("text_key", "size", F.col("number").cast("string").alias("element")),
+        "elements",
+    )
+    shared = written(elements.groupBy("element").agg(F.count("*").alias("n")).where("n > 1"), "shared")
+    found = attach(elements, shared, "element", "n", elements.count(), F.hash("text_key")).where("n IS NOT NULL")
+    text = Window.partitionBy("text_key")
+    alone = F.col("size") - F.count("*").over(text)
+    return (
+        found.withColumn("place", alone + F.row_number().over(text.orderBy("n", "element")))
+        .where(F.col("place") <= F.floor(F.col("size") * (1 - SIMILARITY) + 1e-6) + 1)
+        .select("text_key", "size", "element", "place").join(crowded, "text_key")
     )
-    step = F.lit(_PLACES) / F.col("n")
-    if turn:
-        done = _CENTRES ** (turn - 1) if turn > 1 else 0
-        chosen = (F.col("place") >= step * done) & (F.col("place") < step * _CENTRES**turn)
-    else:
-        chosen = F.col("place") == F.col("first")
-    centres = members.where(chosen).select(
-        "bucket", F.explode(F.sequence(F.lit(1), "parts")).alias("part"), F.col("text_key").alias("b"),
-        F.col("marks").alias("b_marks"), F.col("component").alias("other"), F.col("place").alias("b_place"),
+
+
+def _class(size: Column) -> Column:
+    return F.floor(F.log(size) / _CLASS)
+
+
+def _rare_pairs(state: DataFrame, apart: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs of unconnected texts of large buckets that can be similar by their rarest elements.
+
+    Similar texts share at least ``least`` of their elements together, so at
+    the first element that both have, enough must be left on either side.
+    The shorter text is looked up by its own size, the longer one by all sizes
+    that its element's place leaves possible.
+    """
+    sizes = state.groupBy("component").agg(F.count("*").alias("connected"))
+    crowded = _members(state, apart.where(F.col("n") > _SMALL).select("bucket")).select("text_key", "component").distinct()
+    rare = written(_rare_elements(crowded.join(sizes, "component"), texts), "rare")
+    least = SIMILARITY / (1 + SIMILARITY)
+    left = F.col("size") - F.col("place") + 1
+    most = F.least(F.col("size"), left / least - F.col("size") + 1e-6)
+    shorter = rare.where(left >= 2 * least * F.col("size") - 1e-6).withColumn("class", _class(F.col("size")))
+    longer = rare.where(most >= SIMILARITY * F.col("size") - 1e-6).withColumn(
+        "class", F.explode(F.sequence(_class(SIMILARITY * F.col("size") - 1e-6), _class(most)))
     )
-    later = F.struct("place", "text_key") > F.struct("b_place", "b")
-    pairs = (
-        members.withColumn("part", F.pmod(F.hash("text_key"), "parts") + 1)
-        .join(centres, ["bucket", "part"]).where((F.col("component") != F.col("other")) & later)
-        .withColumn("agreement", _agreement("marks", "b_marks")).where(F.col("agreement") >= _LEAST_AGREEMENT)
-        .select(F.col("text_key").alias("a"), "b", "component", "other", "agreement")
+    # texts that are connected with one another need no comparison: only those outside the
+    # greatest component of a group meet all others
+    key = ["element", "class"]
+    groups = (
+        shorter.select(*key, "connected", "component").unionByName(longer.select(*key, "connected", "component"))
+        .groupBy(*key).agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max(F.struct("connected", "component")).alias("home"))
+        .where("low != high").select(*key, F.col("home.component").alias("home"))
     )
-    if turn:
-        return pairs.drop("agreement").distinct()
-    best = pairs.groupBy("a", "component").agg(F.max(F.struct("agreement", "b", "other")).alias("best"))
-    return best.select("a", "best.b", "component", "best.other")
+    groups = written(groups, "groups")
+    shorter, longer = (written(x.join(groups, key), "looked_up") for x in (shorter, longer))
+    other = longer.select(*key, *(F.col(c).alias(f"b_{c}") for c in ("text_key", "component", "size", "place", "home")))
+    enough = F.least(left, F.col("b_size") - F.col("b_place") + 1) >= least * (F.col("size") + F.col("b_size")) - 1e-6
+    possible = enough & (F.col("component") != F.col("b_component")) & (F.col("size") <= F.col("b_size"))
+    away = shorter.where("component != home").join(other, key).where(possible)
+    home = shorter.where("component = home").join(other.where("b_component != b_home"), key).where(possible)
+    return away.unionByName(home).select(
+        F.col("text_key").alias("a"), F.col("b_text_key").alias("b"), "component", F.col("b_component").alias("other")
+    ).distinct()
+
+
+def _connected(state: DataFrame, pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``state`` with the components that similar pairs connect made one."""
+    links = written(_links(written(pairs, "pairs"), texts), "links")
+    if links.isEmpty():
+        return state
+    merged = components(links).toDF("old", "new")
+    joined = state.join(merged, F.col("component") == F.col("old"), "left")
+    return written(joined.withColumn("component", F.coalesce("new", "component")).select(*state.columns), "state")
 
 
 def text_classes(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -245,26 +336,13 @@ def text_classes(docs: DataFrame, text: str = "text") -> DataFrame:
     buckets = F.transform("buckets", lambda bucket, band: F.xxhash64(band, bucket))
     hashed = written(hashed.withColumn("buckets", buckets), "signatures")
     members = hashed.select("text_key", F.explode("buckets").alias("bucket"))
-    crowded = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    crowded = written(members.join(crowded, "bucket").select("text_key").distinct(), "crowded")
-    texts = written(keyed.join(crowded, "text_key").dropDuplicates(["text_key"]), "texts")
-    # one order for all buckets: those of one group share their centres
-    place = F.pmod(F.xxhash64("text_key"), F.lit(_PLACES))
-    state = hashed.join(crowded, "text_key").withColumns({"component": F.col("text_key"), "place": place})
-    turn = 0
-    apart = written(_apart(state, 0), "apart")
-    while not apart.isEmpty():
-        pairs = written(_candidates(state, apart, turn), "pairs")
-        links = written(_links(pairs, texts), "links")
-        if not links.isEmpty():
-            merged = components(links).toDF("old", "new")
-            state = written(
-                state.join(merged, F.col("component") == F.col("old"), "left")
-                .select("text_key", "marks", "buckets", "place", F.coalesce("new", "component").alias("component")),
-                "state",
-            )
-        apart = written(_apart(state, _CENTRES**turn if turn else 0), "apart")
-        turn += 1
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    likeness = members.join(shared, "bucket").groupBy("text_key").agg(F.sum("n").alias("likeness"))
+    state = written(hashed.join(likeness, "text_key").withColumn("component", F.col("text_key")), "state")
+    texts = written(keyed.join(state.select("text_key"), "text_key").dropDuplicates(["text_key"]), "texts")
+    state = _connected(state, _centre_pairs(state), texts)
+    state = _connected(state, _small_pairs(state, _apart(state)), texts)
+    state = _connected(state, _rare_pairs(state, _apart(state), texts), texts)
     return state.select("text_key", "component")
 
 
