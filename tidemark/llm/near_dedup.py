@@ -22,7 +22,9 @@ the square of a group:
 2. Small buckets whose texts are still apart are compared pair by pair.
 3. In large ones every text is looked up by its rarest shingles.  Two texts with
    a similarity of 0.8 must share one of them, so texts that have only a common
-   template in common never meet.  Within these buckets the search is exact.
+   template in common never meet.  It is compared with the likeliest members of a
+   component first, and with the others only if it stays apart.  Within these
+   buckets the search is exact.
 
 Null and empty texts have no shingles: they are copies of one another.  Equal
 texts are always in one class and are compared once.
@@ -55,6 +57,8 @@ _SMALL = 12
 #: Texts that agree in fewer registers are not compared.  Of pairs with a
 #: similarity of 0.8, fewer than one in ten billion agree in so few.
 _LEAST_AGREEMENT = 40
+#: Members of a component that a text is compared with before all others.
+_FIRST = 16
 #: Logarithm of the ratio between neighbouring classes of text sizes.
 _CLASS = 0.05
 
@@ -289,7 +293,7 @@ def _rare_pairs(state: DataFrame, apart: DataFrame, texts: DataFrame) -> DataFra
     that its element's place leaves possible.
     """
     sizes = state.groupBy("component").agg(F.count("*").alias("connected"))
-    crowded = _members(state, apart.where(F.col("n") > _SMALL).select("bucket")).select("text_key", "component").distinct()
+    crowded = _members(state, apart.where(F.col("n") > _SMALL).select("bucket")).select("text_key", "marks", "component").distinct()
     rare = written(_rare_elements(crowded.join(sizes, "component"), texts), "rare")
     least = SIMILARITY / (1 + SIMILARITY)
     left = F.col("size") - F.col("place") + 1
@@ -308,14 +312,31 @@ def _rare_pairs(state: DataFrame, apart: DataFrame, texts: DataFrame) -> DataFra
     )
     groups = written(groups, "groups")
     shorter, longer = (written(x.join(groups, key), "looked_up") for x in (shorter, longer))
-    other = longer.select(*key, *(F.col(c).alias(f"b_{c}") for c in ("text_key", "component", "size", "place", "home")))
+    other = longer.select(*key, *(F.col(c).alias(f"b_{c}") for c in ("text_key", "marks", "component", "size", "place", "home")))
     enough = F.least(left, F.col("b_size") - F.col("b_place") + 1) >= least * (F.col("size") + F.col("b_size")) - 1e-6
     possible = enough & (F.col("component") != F.col("b_component")) & (F.col("size") <= F.col("b_size"))
     away = shorter.where("component != home").join(other, key).where(possible)
     home = shorter.where("component = home").join(other.where("b_component != b_home"), key).where(possible)
-    return away.unionByName(home).select(
-        F.col("text_key").alias("a"), F.col("b_text_key").alias("b"), "component", F.col("b_component").alias("other")
-    ).distinct()
+    pair = lambda rows, a, b: rows.select(
+        F.col(f"{a}text_key").alias("a"), F.col(f"{b}text_key").alias("b"), F.col(f"{a}component").alias("component"),
+        F.col(f"{b}component").alias("other"), _agreement("marks", "b_marks").alias("agreement"),
+    )
+    return pair(away, "", "b_").unionByName(pair(home, "b_", "")).distinct()
+
+
+def _likeliest(pairs: DataFrame) -> DataFrame:
+    """Of every text's pairs with one component, those that agree in most registers."""
+    order = Window.partitionBy("a", "other").orderBy(F.desc("agreement"), "b")
+    return pairs.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= _FIRST).drop("nth")
+
+
+def _still_apart(pairs: DataFrame, state: DataFrame) -> DataFrame:
+    """``pairs`` whose texts are not connected in ``state``, with their components there."""
+    now = state.select("text_key", "component")
+    return (
+        pairs.select("a", "b").join(now.withColumnRenamed("text_key", "a"), "a")
+        .join(now.toDF("b", "other"), "b").where("component != other")
+    )
 
 
 def _connected(state: DataFrame, pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -342,7 +363,10 @@ def text_classes(docs: DataFrame, text: str = "text") -> DataFrame:
     texts = written(keyed.join(state.select("text_key"), "text_key").dropDuplicates(["text_key"]), "texts")
     state = _connected(state, _centre_pairs(state), texts)
     state = _connected(state, _small_pairs(state, _apart(state)), texts)
-    state = _connected(state, _rare_pairs(state, _apart(state), texts), texts)
+    # one link is enough to connect a text with a component of many thousand
+    pairs = written(_rare_pairs(state, _apart(state), texts), "possible")
+    state = _connected(state, _likeliest(pairs), texts)
+    state = _connected(state, _still_apart(pairs, state), texts)
     return state.select("text_key", "component")
 
 
