@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators.folds import running_fold
 from tidemark.operators.scan import running_count
 from tidemark.operators.windows import chunk_with_halo
 
@@ -149,6 +150,29 @@ def _row_before(rows: DataFrame, value, name: str) -> DataFrame:
     )
 
 
+def _fold(seconds, armed, delay: int, fired: bool):
+    """The timer after ``seconds``, or the timers that fired on the way and that timer.
+
+    A timer fires at the first second after its deadline.  ``falls`` and
+    ``rises`` say whether a second has a falling reading and whether it ends
+    with a rising one.
+    """
+    nothing = F.lit(None).cast("long")
+
+    def after(state, s):
+        kept = F.when(s["epoch_s"] <= state + delay, state)
+        return F.when(s["falls"], F.when(s["rises"], s["epoch_s"])).otherwise(F.coalesce(kept, s["epoch_s"]))
+
+    if not fired:
+        return F.aggregate(seconds, armed, after)
+
+    def step(state, s):
+        out = F.when(s["epoch_s"] > state["armed"] + delay, F.array_append(state["fired"], state["armed"]))
+        return F.struct(after(state["armed"], s).alias("armed"), F.coalesce(out, state["fired"]).alias("fired"))
+
+    return F.aggregate(seconds, F.struct(F.coalesce(armed, nothing).alias("armed"), F.array().cast("array<bigint>").alias("fired")), step)
+
+
 def rising_alerts(readings: DataFrame, delay: int = 5, chunk: int = 3600) -> DataFrame:
     """Alerts when a sensor's level has not fallen for ``delay`` seconds.
 
@@ -158,46 +182,43 @@ def rising_alerts(readings: DataFrame, delay: int = 5, chunk: int = 3600) -> Dat
     one cancels it.  The timer fires unless a falling reading at or before
     its deadline comes first; the end of input fires every armed timer.
 
-    No timer outlives a fall or a silence of more than ``delay`` seconds, so
-    readings are cut into runs after falls and at silences, and each run is
-    folded on its own.  Returns ``id``, ``armed_ts`` and ``alert_ts``.
+    Which timer is armed depends on all that came before, but only a timer of
+    the last ``delay`` seconds can be.  So every time chunk is folded once for
+    each timer that it may be entered with, the small table of outcomes is
+    chained per sensor, and then each chunk gives its alerts on its own.  A
+    chunk holds at most one entry per second, however busy the sensor.
+    Returns ``id``, ``armed_ts`` and ``alert_ts``.
     """
     rows = readings.where(F.col("vc").isNotNull()).select("id", "epoch_s", "seq", "vc")
     rows = rows.withColumn("_chunk", F.floor(F.col("epoch_s") / F.lit(chunk)).cast("long"))
-    rows = _row_before(rows, F.col("vc"), "_vc").select(
-        "id", "_chunk", "epoch_s", "seq", (F.col("vc") < F.coalesce("_vc", F.lit(0))).alias("falling")
-    )
-    rows = _row_before(rows, F.struct("epoch_s", "falling"), "_before")
-    starts = (
-        F.col("_before").isNull() | F.col("_before.falling") | (F.col("epoch_s") - F.col("_before.epoch_s") > delay)
-    )
-    order = Window.partitionBy("id", "_chunk").orderBy("epoch_s", "seq")
-    rows = rows.withColumn("_run", F.sum(starts.cast("long")).over(order))
-    # a run that is open at the end of a chunk goes on in the next ones
-    so_far = Window.partitionBy("id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    opened = rows.groupBy("id", "_chunk").agg(F.max("_run").alias("_runs")).select(
+    place = F.row_number().over(Window.partitionBy("id", "_chunk").orderBy("epoch_s", "seq"))
+    rows = _row_before(rows, F.col("vc"), "_vc").withColumn("_place", place)
+    fall = F.max(F.when(F.col("vc") < F.coalesce("_vc", F.lit(0)), F.col("_place")))
+    seconds = rows.groupBy("id", "_chunk", "epoch_s").agg(fall.alias("_fall"), F.max("_place").alias("_last")).select(
         "id", "_chunk",
-        F.last(F.when(F.col("_runs") > 0, F.struct("_chunk", F.col("_runs").alias("_run"))), ignorenulls=True)
-        .over(so_far).alias("_open"),
+        F.struct("epoch_s", F.col("_fall").isNotNull().alias("falls"), F.coalesce(F.col("_last") > F.col("_fall"), F.lit(True)).alias("rises")).alias("_second"),
     )
-    own = F.when(F.col("_run") > 0, F.struct("_chunk", "_run")).otherwise(F.col("_open"))
-    runs = (
-        rows.join(opened, ["id", "_chunk"])
-        .groupBy("id", own.alias("_key"))
-        .agg(F.array_sort(F.collect_list(F.struct("epoch_s", "seq", "falling"))).alias("readings"))
+    begin = F.col("_chunk") * chunk
+    entries = F.array(F.lit(None).cast("long"), *(begin - i for i in range(1, delay + 1)))
+    chunks = seconds.groupBy("id", "_chunk").agg(F.array_sort(F.collect_list("_second")).alias("_seconds")).withColumns({
+        "_exits": F.transform(entries, lambda armed: _fold(F.col("_seconds"), armed, delay, False)), "_entry": F.lit(None).cast("long"),
+    })
+
+    def enter(before: dict, now: dict) -> dict:
+        start = now["_chunk"] * chunk
+        armed = before["_entry"]
+        armed = before["_exits"][0 if armed is None else before["_chunk"] * chunk - armed]
+        return now | {"_entry": armed if armed is not None and armed + delay >= start else None}
+
+    entered = running_fold(chunks.select("id", "_chunk", "_exits", "_entry"), "id", ["_chunk"], enter).select("id", "_chunk", "_entry")
+    followed = F.lead("_entry").over(Window.partitionBy("id").orderBy("_chunk"))
+    outcome = (
+        chunks.drop("_exits", "_entry").join(entered.withColumn("_passed_on", followed), ["id", "_chunk"])
+        .select("id", "_passed_on", _fold(F.col("_seconds"), F.col("_entry"), delay, True).alias("_end"))
     )
-    nothing = F.lit(None).cast("long")
-
-    def step(state, r):
-        fires = r["epoch_s"] > state["armed"] + delay
-        kept = F.when(fires, nothing).otherwise(state["armed"])
-        armed = F.when(r["falling"], nothing).otherwise(F.coalesce(kept, r["epoch_s"]))
-        fired = F.when(fires, F.array_append(state["fired"], state["armed"])).otherwise(state["fired"])
-        return F.struct(armed.alias("armed"), fired.alias("fired"))
-
-    start = F.struct(nothing.alias("armed"), F.array().cast("array<bigint>").alias("fired"))
-    fired = F.aggregate("readings", start, step, lambda s: F.array_compact(F.array_append(s["fired"], s["armed"])))
-    return runs.select("id", F.explode(fired).alias("armed")).select(
+    # a timer that the next chunk is entered with is decided there
+    last = F.when(F.col("_passed_on").isNull(), F.col("_end.armed"))
+    return outcome.select("id", F.explode(F.array_compact(F.array_append("_end.fired", last))).alias("armed")).select(
         "id",
         F.timestamp_seconds("armed").alias("armed_ts"),
         F.timestamp_seconds(F.col("armed") + F.lit(delay)).alias("alert_ts"),

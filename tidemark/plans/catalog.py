@@ -8,7 +8,7 @@ is exact.  Used by the command line and by the tests.
 
 from __future__ import annotations
 
-from tidemark.plans import journeys, shop, sensors, lateness, ads, logins, marketing, text, orders, feed, weblog, sinks, udfs
+from tidemark.plans import journeys, shop, sensors, lateness, ads, logins, marketing, text, orders, feed, weblog, sinks, udfs, folds, streams
 
 JOBS = {
     "hot_items": shop.hot_items,
@@ -92,6 +92,13 @@ JOBS = {
     "udaf_aggregate": udfs.udaf_aggregate,
     "keyed_process": udfs.keyed_process,
     "co_process": udfs.co_process,
+    "rising_level_alert_stream": streams.rising_level_alert_stream,
+    "login_failures_stream": streams.login_failures_stream,
+    "order_timeout_stream": streams.order_timeout_stream,
+    "reconcile_stream": streams.reconcile_stream,
+    "flush_bounded": streams.flush_bounded,
+    "running_fold": folds.running_fold,
+    "window_apply": folds.window_apply,
 }
 
 REFERENCE_SQL = {
@@ -171,4 +178,9 @@ REFERENCE_SQL = {
     "sink_jdbc": sinks.SINK_JDBC_SQL,
     "udtf_flat_map": udfs.UDTF_FLAT_MAP_SQL,
     "udaf_aggregate": udfs.UDAF_AGGREGATE_SQL,
+    "rising_level_alert_stream": lateness.RISING_LEVEL_ALERT_SQL,
+    "login_failures_stream": streams.LOGIN_FAILURES_STREAM_SQL,
+    "order_timeout_stream": streams.ORDER_TIMEOUT_STREAM_SQL,
+    "flush_bounded": streams.FLUSH_BOUNDED_SQL,
+    "window_apply": folds.WINDOW_APPLY_SQL,
 }

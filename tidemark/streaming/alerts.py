@@ -1,13 +1,7 @@
-"""Streaming alerts and reconciliation with keyed state and timers.
+"""Streaming click caps, lateness outputs and timers with keyed state.
 
 * click cap: a counter per (user, ad, UTC day) that expires at midnight;
   alarms and passed clicks go to separate outputs;
-* login bursts: failures wait ``wait`` seconds of event time for
-  out-of-order rows, then are decided in event-time order;
-* order timeouts: an order is reported unpaid once its deadline passes and
-  still reported paid_late if the pay arrives within a grace period;
-* payment reconciliation: a stream-stream join that gives up waiting for a
-  partner after a maximum lag and reports the unmatched side;
 * lateness: window counts updated for late readings within the allowed
   lateness, and readings later than that sent to their own output;
 * processing-time timers on the machine clock.
@@ -139,274 +133,6 @@ def start_click_blacklist(
     return _trigger(writer, trigger).start()
 
 
-# ------------------------------------------------------------ login bursts
-
-_EVENT = T.StructType(
-    [T.StructField("epoch_s", T.LongType()), T.StructField("seq", T.LongType()), T.StructField("fail", T.BooleanType())]
-)
-_LOGIN_OUT = T.StructType(
-    [
-        T.StructField("user_id", T.LongType()),
-        T.StructField("first_ts", T.LongType()),
-        T.StructField("last_ts", T.LongType()),
-        T.StructField("last_seq", T.LongType()),
-    ]
-)
-
-
-class LoginBursts(StatefulProcessor):
-    """Buffers a user's login events until the watermark passes them, then
-    decides on them in (time, arrival) order: an alert when a failure and the
-    ``n - 1`` before it span at most ``within`` seconds."""
-
-    def __init__(self, n: int = 2, within: int = 2, reset_on_success: bool = False):
-        self.n, self.within, self.reset = n, within, reset_on_success
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.pending = handle.getListState("pending", _EVENT)
-        self.recent = handle.getListState("recent", _EVENT)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        for pdf in rows:
-            for t, s, f in zip(pdf["epoch_s"].tolist(), pdf["seq"].tolist(), pdf["fail"].tolist()):
-                self.pending.appendValue((int(t), int(s), bool(f)))
-                self.handle.registerTimer(int(t) * 1000)
-        yield from ()
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        upto = expiredTimerInfo.getExpiryTimeInMs() // 1000
-        pending = sorted(self.pending.get()) if self.pending.exists() else []
-        ready = [e for e in pending if e[0] <= upto]
-        if not ready:
-            return
-        self.pending.clear()
-        rest = [e for e in pending if e[0] > upto]
-        if rest:
-            self.pending.put(rest)
-        recent = sorted(self.recent.get()) if self.recent.exists() else []
-        alerts = []
-        for t, s, fail in ready:
-            if not fail:
-                if self.reset:
-                    recent = []
-                continue
-            recent = (recent + [(t, s, fail)])[-self.n :]
-            if len(recent) == self.n and t - recent[0][0] <= self.within:
-                alerts.append((key[0], recent[0][0], t, s))
-        self.recent.clear()
-        if recent:
-            self.recent.put(recent)
-        if alerts:
-            yield pd.DataFrame(alerts, columns=["user_id", "first_ts", "last_ts", "last_seq"])
-
-    def close(self) -> None:
-        pass
-
-
-def start_login_failures(
-    logins: DataFrame,
-    output: str,
-    checkpoint: str,
-    n: int = 2,
-    within: int = 2,
-    reset_on_success: bool = False,
-    wait: str = "10 seconds",
-    trigger: dict | None = None,
-) -> StreamingQuery:
-    """Repeated-failure alerts appended to ``output``, deciding only after
-    ``wait`` of event time has passed so out-of-order rows are placed."""
-    use_rocksdb(logins.sparkSession)
-    kinds = ["fail", "success"] if reset_on_success else ["fail"]
-    events = (
-        logins.where(F.col("event_type").isin(kinds))
-        .select("user_id", "epoch_s", "seq", (F.col("event_type") == "fail").alias("fail"))
-        .withColumn("ts", F.timestamp_seconds("epoch_s"))
-        .withWatermark("ts", wait)
-    )
-    alerts = events.groupBy("user_id").transformWithStateInPandas(
-        statefulProcessor=LoginBursts(n, within, reset_on_success),
-        outputStructType=_LOGIN_OUT,
-        outputMode="Append",
-        timeMode="EventTime",
-    )
-    writer = alerts.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger).start()
-
-
-# ---------------------------------------------------------- order timeouts
-
-_ORDER_STATE = T.StructType(
-    [
-        T.StructField("create", T.LongType()),
-        T.StructField("pay", T.LongType()),
-        T.StructField("reported", T.StringType()),
-    ]
-)
-_ORDER_OUT = T.StructType(
-    [
-        T.StructField("order_id", T.LongType()),
-        T.StructField("create_s", T.LongType()),
-        T.StructField("pay_s", T.LongType()),
-        T.StructField("status", T.StringType()),
-    ]
-)
-
-
-class OrderTimeout(StatefulProcessor):
-    """Per order: the first create and pay times.  A pay next to its create
-    reports 'paid' or 'paid_late'; when the deadline (create + timeout)
-    passes with no pay the order is reported 'unpaid', and a pay arriving
-    within ``grace`` after that still reports 'paid_late'.  A pay whose
-    create never comes within the timeout reports 'pay_without_create'."""
-
-    def __init__(self, timeout: int = 900, grace: int = 3600):
-        self.timeout, self.grace = timeout, grace
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.state = handle.getValueState("order", _ORDER_STATE)
-
-    def _status(self, create, pay):
-        return "paid" if pay - create <= self.timeout else "paid_late"
-
-    def _expire(self, key, create, pay, reported, now: int, out: list):
-        """Report deadlines that passed by ``now``; returns the new report."""
-        if reported is None and create is not None and pay is None and now >= create + self.timeout:
-            out.append((key[0], create, None, "unpaid"))
-            self.handle.registerTimer((create + self.timeout + self.grace) * 1000)
-            return "unpaid"
-        if reported is None and pay is not None and create is None and now >= pay + self.timeout:
-            out.append((key[0], None, pay, "pay_without_create"))
-            self.handle.registerTimer((pay + self.timeout + self.grace) * 1000)
-            return "pay_without_create"
-        return reported
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        # Spark hands a batch's rows over before its expired timers: first
-        # report deadlines the watermark passed before these rows arrived.
-        pdf = _sorted(rows, ["epoch_s", "seq"])
-        if pdf.empty:
-            return
-        create, pay, reported = self.state.get() if self.state.exists() else (None, None, None)
-        out: list[tuple] = []
-        wm = timerValues.getCurrentWatermarkInMs()
-        if wm >= 0:
-            reported = self._expire(key, create, pay, reported, wm // 1000, out)
-        for et, t in zip(pdf["event_type"].tolist(), pdf["epoch_s"].tolist()):
-            if et == "create":
-                create = int(t) if create is None else min(create, int(t))
-            elif et == "pay":
-                pay = int(t) if pay is None else min(pay, int(t))
-        final = reported in ("paid", "paid_late")
-        if not final and create is not None and pay is not None:
-            reported = self._status(create, pay)
-            out.append((key[0], create, pay, reported))
-            self.handle.registerTimer((max(create, pay) + self.grace) * 1000)
-        elif reported is None and create is not None:
-            self.handle.registerTimer((create + self.timeout) * 1000)
-        elif reported is None and pay is not None:
-            self.handle.registerTimer((pay + self.timeout) * 1000)
-        self.state.update((create, pay, reported))
-        if out:
-            yield pd.DataFrame(out, columns=["order_id", "create_s", "pay_s", "status"])
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        if not self.state.exists():
-            return
-        create, pay, reported = self.state.get()
-        now = expiredTimerInfo.getExpiryTimeInMs() // 1000
-        out: list[tuple] = []
-        new = self._expire(key, create, pay, reported, now, out)
-        if out:
-            self.state.update((create, pay, new))
-            yield pd.DataFrame(out, columns=["order_id", "create_s", "pay_s", "status"])
-        elif reported is not None and now >= max(c for c in (create, pay) if c is not None) + self.grace:
-            self.state.clear()
-
-    def close(self) -> None:
-        pass
-
-
-def start_order_timeout(
-    orders: DataFrame,
-    output: str,
-    checkpoint: str,
-    timeout: int = 900,
-    grace: int = 3600,
-    delay: str | None = None,
-    trigger: dict | None = None,
-) -> StreamingQuery:
-    """Order statuses appended to ``output/all``; unpaid and late ones also
-    to ``output/timeouts``.  An order can appear as 'unpaid' and later as
-    'paid_late'; the latest row per order is its status.  Events may arrive
-    as late as ``delay``, the grace period by default; a status waits for it."""
-    delay = delay or f"{grace} seconds"
-    use_rocksdb(orders.sparkSession)
-    rows = (
-        orders.where(F.col("event_type").isin("create", "pay"))
-        .select("order_id", "event_type", "epoch_s", "seq")
-        .withColumn("ts", F.timestamp_seconds("epoch_s"))
-        .withWatermark("ts", delay)
-    )
-    statuses = rows.groupBy("order_id").transformWithStateInPandas(
-        statefulProcessor=OrderTimeout(timeout, grace), outputStructType=_ORDER_OUT, outputMode="Append", timeMode="EventTime"
-    )
-    writer = statuses.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        _batch_writer(output, {"all": F.lit(True), "timeouts": F.col("status").isin("unpaid", "paid_late")})
-    )
-    return _trigger(writer, trigger).start()
-
-
-# ---------------------------------------------------- payment reconciliation
-
-
-def start_reconcile(
-    orders: DataFrame,
-    receipts: DataFrame,
-    output: str,
-    checkpoint: str,
-    max_lag: str = "20 minutes",
-    trigger: dict | None = None,
-) -> StreamingQuery:
-    """Match pays and receipts on transaction id within ``max_lag`` of each
-    other, either first.  A side still unmatched once the watermark passes
-    the lag is given up on and reported.  Matches go to ``output/matched``,
-    the rest to ``output/pay_only`` and ``output/receipt_only``.  Ids must
-    be unique per side in a stream (no occurrence numbering)."""
-    has_tx = F.col("tx_id").isNotNull() & (F.col("tx_id") != "")
-    pays = (
-        orders.where((F.col("event_type") == "pay") & has_tx)
-        .select(F.col("tx_id").alias("p_tx"), "order_id", F.timestamp_seconds("epoch_s").alias("pay_ts"))
-        .withWatermark("pay_ts", max_lag)
-    )
-    recs = (
-        receipts.where(has_tx)
-        .select(F.col("tx_id").alias("r_tx"), "pay_channel", F.timestamp_seconds("epoch_s").alias("receipt_ts"))
-        .withWatermark("receipt_ts", max_lag)
-    )
-    lag = F.expr(f"INTERVAL {max_lag}")
-    cond = (
-        (F.col("p_tx") == F.col("r_tx"))
-        & (F.col("receipt_ts") >= F.col("pay_ts") - lag)
-        & (F.col("receipt_ts") <= F.col("pay_ts") + lag)
-    )
-    joined = pays.join(recs, cond, "full_outer").select(
-        F.coalesce("p_tx", "r_tx").alias("tx_id"), "order_id", "pay_ts", "receipt_ts", "pay_channel"
-    )
-    writer = joined.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        _batch_writer(
-            output,
-            {
-                "matched": F.col("pay_ts").isNotNull() & F.col("receipt_ts").isNotNull(),
-                "pay_only": F.col("receipt_ts").isNull(),
-                "receipt_only": F.col("pay_ts").isNull(),
-            },
-        )
-    )
-    return _trigger(writer, trigger).start()
-
-
 # ------------------------------------------------------------- lateness
 
 
