@@ -21,6 +21,7 @@ TABLES = (
     "app_behavior",
     "word_lines",
     "raw_feed",
+    "word_files",
 )
 
 
