@@ -3,9 +3,12 @@ small made-up rows: nulls, empty and repeated texts, ties and empty tables."""
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import textwrap
+import time
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -120,9 +123,43 @@ def test_reordered_benchmark_passages_are_found(spark):
     assert decontaminate.drop_leaks(texts, benchmark.limit(0)).count() == 5
 
 
-def test_tiles_do_not_overlap():
-    assert decontaminate.tiled([(10, 0, 20), (8, 5, 60)]) == 10
-    assert decontaminate.tiled([(10, 0, 20), (15, 5, 60)]) == 20
+def _tiled(item: list, doc: list) -> int:
+    """Greedy string tiling by comparing all places."""
+    free, other, covered = [True] * len(item), [True] * len(doc), 0
+    while True:
+        best = (0, 0, 0)
+        for i in range(len(item)):
+            for j in range(len(doc)):
+                k = 0
+                while i + k < len(item) and j + k < len(doc) and free[i + k] and other[j + k] and item[i + k] == doc[j + k]:
+                    k += 1
+                best = max(best, (k, -i, -j))
+        k, i, j = best[0], -best[1], -best[2]
+        if k < 5:
+            return covered
+        free[i : i + k] = other[j : j + k] = [False] * k
+        covered += k
+
+
+@pytest.mark.parametrize("vocabulary", ["ab", "abc", "abcdefgh"])
+def test_tiling_matches_brute_force(vocabulary):
+    rng = np.random.default_rng(1)
+    for _ in range(60):
+        item, doc = (rng.choice(list(vocabulary), rng.integers(5, 40)).tolist() for _ in range(2))
+        cut = rng.integers(0, len(item))
+        doc += item[cut:] + ["x"] * int(rng.integers(0, 2)) + item[:cut]
+        covered = _tiled(item, doc)
+        found = decontaminate.covers(decontaminate.seeds_of([7], [" ".join(item)]), [" ".join(doc), None])
+        assert found == [[(7, covered / len(item))] if covered >= 0.8 * len(item) else [], []]
+
+
+def test_a_word_repeated_very_often_takes_little_memory():
+    seeds = decontaminate.seeds_of([1, 2], ["word " * 300, _text(1, 300)])
+    tracemalloc.start()
+    found = decontaminate.covers(seeds, ["word " * 200_000 + _text(1, 300)])
+    assert tracemalloc.get_traced_memory()[1] < 150e6
+    tracemalloc.stop()
+    assert found == [[(1, 1.0), (2, 1.0)]]
 
 
 def test_rates_reach_targets(spark):
@@ -174,6 +211,33 @@ def test_text_after_a_script_is_not_hidden(script):
     assert page.tag[page.parent[node]] == "body"
 
 
+def _shown(source: str) -> str:
+    page = html_text.Page(source)
+    return page.text(np.ones(len(page.tag), bool))
+
+
+@pytest.mark.parametrize(("source", "text"), [
+    ("<p title=Bob's>kept text, isn't it</p>", "kept text, isn't it"),
+    ("first line<br>second line<br/>third", "first line second line third"),
+    ("<div class='comments'/>a</div>b", "a\nb"),
+    ("<p a='x>y' b=\"unclosed>text</p>more", "text\nmore"),
+    ("x<p>a < b &amp; c<!-- x > y -->d</p>", "x\na < b & cd"),
+    ("<a b=\">\" <a b=\">\"text", '" \"text'),
+])
+def test_no_text_is_lost_to_odd_markup(source, text):
+    assert _shown(source) == text
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<a b='", '<a b=">" ', "<div></p>", "<b><div></div>", "<!--", "<a x  ", "<script>", "<a></b>"])
+def test_time_grows_with_the_page(piece):
+    def seconds(times):
+        begin = time.process_time()
+        html_text.Page(piece * times)
+        return time.process_time() - begin
+
+    assert seconds(160_000) < 16 * seconds(20_000) + 0.5
+
+
 def test_longest_url_rule_wins(spark):
     urls = ["http://a.Example.NET/en/x?q", "https://example.net/de/", "http://b.org/fr/", "no scheme", None, "http://net", "x://badexample.com/de/"]
     table = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id int, url string")
@@ -196,6 +260,13 @@ def test_chat_round_trip(spark):
     assert out.loss_text == "<|end|>"
 
 
+def test_roles_are_read_back(spark):
+    roles = [r"a\pb", "a|b", "\\", r"\|\\p", "<|end|>", None, ""]
+    table = spark.createDataFrame([(1, i, r, "x") for i, r in enumerate(roles)], "conv_id long, turn int, role string, text string")
+    out = chat.read_back(chat.format_conversations(table.withColumn("parts", chat.text_parts(F.col("text"))))).first()
+    assert [t.role for t in out.turns] == [r or "" for r in roles]
+
+
 def test_attachments_keep_their_place(spark):
     parts = [("text", "see ", None, None), ("image", None, "a.png", 2.0), ("text", "<|image|>", None, None), ("audio", None, "b.wav", 1.5)]
     table = spark.createDataFrame([(1, 0, "user", parts)], f"conv_id long, turn int, role string, parts {chat.PARTS}")
@@ -212,6 +283,19 @@ def test_licences(spark):
     assert got == {1: (["MIT"], True), 2: (["MIT"], False), 3: ([], False), 4: ([], False), 5: ([], False)}
 
 
+def test_copies_and_clashing_columns(spark):
+    names = "text_digest string, finds string, address string, n string"
+    rows = [(1, "Licensed under CC BY-NC 4.0.", "http://x.net/", "a", "b", "c", "d")] * 3000 + [(2, None, None, "a", "b", "c", "d")]
+    table = spark.createDataFrame(rows, f"doc_id long, text string, url string, {names}")
+    known = spark.createDataFrame(list(licences.KNOWN), "licence string, text string")
+    scanned = licences.scan(table, known)
+    assert scanned.columns == [*table.columns, "licences", "whole_text"]
+    assert scanned.where("finds = 'b' and n = 'd'").groupBy("licences").count().orderBy("count").collect() == [([], 1), (["CC-BY-NC-4.0"], 3000)]
+    judged = url_filter.judge(table, spark.createDataFrame(list(url_filter.RULES), "host string, path string, verdict string"))
+    assert set(judged.columns) == {*table.columns, "host", "path", "rule", "verdict"}
+    assert judged.where("n = 'd'").groupBy("verdict").count().orderBy("count").collect() == [("allow", 1), ("block", 3000)]
+
+
 def test_common_licences_are_found(spark):
     known = licences.known_licences()
     header = dict(licences.HEADERS)["GPL-3.0"]
@@ -248,3 +332,31 @@ def test_token_ledger(spark, scratch_dir):
     token_counts.commit(ledger, "second", token_counts.changes(old.limit(1), new))
     token_counts.commit(ledger, "third", token_counts.changes(old.where("source is null"), None))
     assert [tuple(r) for r in token_counts.totals(spark, ledger).collect()] == [("a", "en", "v1", 2, 12, 50)]
+
+
+def test_the_first_commit_counts(spark, scratch_dir):
+    schema = "source string, lang string, tokenizer string, tokens long, chars long"
+    some = spark.createDataFrame([("a", "en", "v1", 10, 40)], schema)
+    ledger = f"{scratch_dir}/ledger"
+    assert token_counts.totals(spark, ledger).count() == 0
+    for batch in ("one", "two"):
+        token_counts.commit(ledger, batch, token_counts.changes(None, some))
+    token_counts.commit(ledger, "empty", token_counts.changes(None, some.limit(0)))
+    for _ in range(2):
+        for batch in ("one", "two", "empty"):  # other numbers for the same batches
+            token_counts.commit(ledger, batch, token_counts.changes(None, some.withColumn("tokens", F.lit(99))))
+        assert [tuple(r) for r in token_counts.totals(spark, ledger).collect()] == [("a", "en", "v1", 2, 20, 80)]
+        token_counts.compact(spark, ledger)
+    token_counts.commit(ledger, "three", token_counts.changes(some, None))
+    token_counts.compact(spark, ledger)
+    assert [tuple(r) for r in token_counts.totals(spark, ledger).collect()] == [("a", "en", "v1", 1, 10, 40)]
+
+
+def test_tokens_are_counted(spark, scratch_dir):
+    ranks = f"{scratch_dir}/ranks"
+    tokens = [bytes([b]) for b in range(256)] + [b"ab", b" ab"]
+    with open(ranks, "w") as out:
+        out.writelines(f"{base64.b64encode(t).decode()} {i}\n" for i, t in enumerate(tokens))
+    docs = spark.createDataFrame([(1, "ab ab"), (2, "é"), (3, ""), (4, None), (5, "ab" * 1000)], "doc_id long, text string")
+    got = [(r.tokens, r.chars) for r in token_counts.count_tokens(docs, ranks).orderBy("doc_id").collect()]
+    assert got == [(2, 5), (2, 1), (0, 0), (0, 0), (1000, 2000)]

@@ -109,7 +109,8 @@ def read_back(conversations: DataFrame) -> DataFrame:
     def turn(piece):
         role = F.substring_index(F.substring(piece, 3, 2**31 - 1), "|>", 1)
         return F.struct(
-            F.replace(F.replace(role, F.lit("\\p"), F.lit("|")), F.lit("\\\\"), F.lit("\\")).alias("role"),
+            # between doubled backslashes every other escape stands for a bar
+            F.array_join(F.transform(F.split(role, r"\\\\"), lambda s: F.replace(s, F.lit("\\p"), F.lit("|"))), "\\").alias("role"),
             unescape(F.substr(piece, F.length(role) + 5)).alias("text"),
         )
 

@@ -5,10 +5,14 @@ equal words, cover 0.8 or more of the item.  Tiles never overlap, in the item
 or in the document, and the longest are placed first, so passages whose parts
 were moved around are found too.
 
-Seeds are rolling Karp-Rabin hashes of five words.  Seeds that the document
-shares with an item are joined along their diagonals to the longest matches,
-which are then placed greedily; what a placed tile cuts off is tried again if
-it still has five words.
+Seeds are rolling Karp-Rabin hashes of five words.  A document is joined with
+the seeds of all items, each distinct seed once; only an item whose shared seeds
+could cover enough of it is tiled.  Tiling looks for the longest run of words
+that both still have free: hashes of one length tell whether there is a common
+run of that length, and a binary search finds the greatest.  It is marked in
+both, the place nearest to the beginning first, and the search goes on until
+five words are left.  All of this takes memory in proportion to the text, also
+where one word repeats a hundred thousand times.
 
 Benchmarks are sent to the executors in blocks of bounded size, and every
 block meets every document.  Null and empty texts match nothing, nor do items
@@ -17,7 +21,6 @@ of fewer than five words.  Words are compared in lower case.
 
 from __future__ import annotations
 
-import heapq
 import os
 
 import numpy as np
@@ -26,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.names import unused
-from tidemark.llm.shingles import shingles, word_hashes
+from tidemark.llm.shingles import mix, pieces, shingles, word_hashes
 
 COVERAGE = 0.8
 _SEED = 5
@@ -34,66 +37,99 @@ _SEED = 5
 BLOCK_CHARS = 8_000_000
 
 
-def tiled(matches, least: int = _SEED) -> int:
-    """Words covered by tiles, from matches of (length, place in item, place in document)."""
-    heap = [(-n, i, j) for n, i, j in matches]
-    heapq.heapify(heap)
-    item_used, doc_used, covered = set(), set(), 0
-    while heap:
-        n, i, j = heapq.heappop(heap)
-        free = [k for k in range(-n) if i + k not in item_used and j + k not in doc_used]
-        if len(free) == -n:
-            item_used.update(range(i, i - n))
-            doc_used.update(range(j, j - n))
-            covered -= n
-            continue
-        start = 0
-        for k in range(1, len(free) + 1):
-            if k == len(free) or free[k] != free[k - 1] + 1:
-                if k - start >= least:
-                    heapq.heappush(heap, (-(k - start), i + free[start], j + free[start]))
-                start = k
+def _runs(words: np.ndarray, free: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places where ``length`` free words begin, and the hashes of these runs."""
+    taken = np.concatenate([[0], np.cumsum(~free)])
+    at = np.flatnonzero(taken[length:] == taken[:-length])
+    total, size = np.zeros(len(at), np.uint64), 0
+    # words are put together in powers of two, so long runs take few steps
+    power, step = words, 1
+    while step <= length:
+        if length & step:
+            total = mix(total + power[at + size])
+            size += step
+        if 2 * step <= length:
+            power = mix(power[:-step] * np.uint64(3) + power[step:])
+        step *= 2
+    return at, total
+
+
+def _common(item: tuple, doc: tuple, length: int) -> tuple[int, int] | None:
+    """The first place in the item, then in the document, of a free run that both have."""
+    at, runs = _runs(*item, length)
+    other_at, other_runs = _runs(*doc, length)
+    shared = np.flatnonzero(np.isin(runs, other_runs))
+    if not len(shared):
+        return None
+    return int(at[shared[0]]), int(other_at[np.flatnonzero(other_runs == runs[shared[0]])[0]])
+
+
+def tiled(item: np.ndarray, doc: np.ndarray, least: int = _SEED) -> int:
+    """Words of ``item`` that tiles shared with ``doc`` cover; both are word hashes."""
+    item, doc = (item, np.ones(len(item), bool)), (doc, np.ones(len(doc), bool))
+    covered, most = 0, min(len(item[0]), len(doc[0]))
+    while most >= least:
+        found = _common(item, doc, most)  # often all that is left is one passage
+        if not found:
+            low, high = least - 1, most
+            while high - low > 1:
+                middle = (low + high) // 2
+                place = _common(item, doc, middle)
+                low, high, found = (middle, high, place) if place else (low, middle, found)
+            most = low
+        if found:
+            for (_, free), begin in zip((item, doc), found):
+                free[begin : begin + most] = False
+            covered += most
     return covered
 
 
 def seeds_of(ids: list, texts: list) -> dict:
-    """Seed hashes of a block of benchmark items, in order, with their places."""
-    words = word_hashes(texts)[1]
+    """Seed hashes of a block of benchmark items, in order, with their places, and the items' words."""
+    words, counts = word_hashes(texts)
     hashed, item = shingles(texts, _SEED)
     first = np.searchsorted(item, np.arange(len(texts)))
     place = np.arange(len(item)) - first[item]
-    keep = words[item] >= _SEED
+    keep = counts[item] >= _SEED
     order = np.argsort(hashed[keep], kind="stable")
     return {
-        "ids": ids, "words": words,
+        "ids": ids, "words": np.split(words, np.cumsum(counts)[:-1]),
         "hashes": hashed[keep][order], "item": item[keep][order], "place": place[keep][order],
     }
 
 
+def _possible(seeds: dict, hashed: np.ndarray, owner: np.ndarray) -> list[tuple[int, int]]:
+    """Text and item wherever the seeds that they share could cover enough of the item."""
+    low = np.searchsorted(seeds["hashes"], hashed, "left")
+    shared = np.flatnonzero(low < np.searchsorted(seeds["hashes"], hashed, "right"))
+    if not len(shared):
+        return []
+    owner, low = np.unique(np.stack([owner[shared], low[shared]]), axis=1)
+    size = np.searchsorted(seeds["hashes"], seeds["hashes"][low], "right") - low
+    seed = np.repeat(low, size) + np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+    owner, item, place = np.repeat(owner, size), seeds["item"][seed], seeds["place"][seed]
+    order = np.lexsort((place, item, owner))
+    owner, item, place = owner[order], item[order], place[order]
+    new = np.flatnonzero(np.diff(owner, prepend=-1) | np.diff(item, prepend=-1))
+    # a seed covers the words that the seed before it in the item does not reach
+    reach = np.minimum(np.diff(place, prepend=0), _SEED)
+    reach[new] = _SEED
+    covered = np.add.reduceat(reach, new)
+    sizes = np.array([len(w) for w in seeds["words"]])
+    enough = new[covered >= COVERAGE * sizes[item[new]]]
+    return list(zip(owner[enough].tolist(), item[enough].tolist()))
+
+
 def covers(seeds: dict, texts: list) -> list[list[tuple]]:
     """Per text the (item id, coverage) of every item that it leaks."""
     out: list[list[tuple]] = [[] for _ in texts]
-    hashed, doc = shingles(texts, _SEED)
-    low = np.searchsorted(seeds["hashes"], hashed, "left")
-    hits = np.searchsorted(seeds["hashes"], hashed, "right") - low
-    at = np.repeat(np.arange(len(hashed)), hits)
-    seed = np.repeat(low, hits) + np.arange(len(at)) - np.repeat(np.cumsum(hits) - hits, hits)
-    item, place, owner = seeds["item"][seed], seeds["place"][seed], doc[at]
-    order = np.lexsort((place, at - place, item, owner))
-    item, place, owner, at = item[order], place[order], owner[order], at[order]
-    # a run of seeds on one diagonal is one match
-    new = np.ones(len(at), bool)
-    new[1:] = (np.diff(at) != 1) | (np.diff(place) != 1) | (np.diff(item) != 0) | (np.diff(owner) != 0)
-    start = np.flatnonzero(new)
-    length = np.diff(np.append(start, len(at))) + _SEED - 1
-    pair = np.flatnonzero(np.diff(owner[start], prepend=-1) | np.diff(item[start], prepend=-1))
-    for a, b in zip(pair, np.append(pair[1:], len(start))):
-        which = int(item[start[a]])
-        needed = COVERAGE * seeds["words"][which]
-        if length[a:b].sum() >= needed:
-            covered = tiled(zip(length[a:b].tolist(), place[start[a:b]].tolist(), at[start[a:b]].tolist()))
-            if covered >= needed:
-                out[int(owner[start[a]])].append((seeds["ids"][which], covered / int(seeds["words"][which])))
+    possible = _possible(seeds, *shingles(texts, _SEED))
+    hashed = {i: word_hashes([texts[i]])[0] for i in {i for i, _ in possible}}
+    for i, which in possible:
+        words = seeds["words"][which]
+        covered = tiled(words, hashed[i])
+        if covered >= COVERAGE * len(words):
+            out[i].append((seeds["ids"][which], covered / len(words)))
     return out
 
 
@@ -114,8 +150,8 @@ def _leaks(spark: SparkSession, seeds: dict, text: str):
     @F.pandas_udf("items array<bigint>, coverage array<double>")
     def leaks(texts: pd.Series) -> pd.DataFrame:
         found = []
-        for begin in range(0, len(texts), 500):
-            found += covers(shared.value, texts.iloc[begin : begin + 500].tolist())
+        for part in pieces(texts.str.len().fillna(0).to_numpy(int)):
+            found += covers(shared.value, texts.iloc[part].tolist())
         return pd.DataFrame({"items": [[i for i, _ in x] for x in found], "coverage": [[c for _, c in x] for x in found]})
 
     return leaks(F.col(text))

@@ -7,7 +7,12 @@ import re
 
 import numpy as np
 
-_TAG = re.compile(r"""<!--.*?(?:-->|$)|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S)
+_MARKUP = re.compile(r"<(?:!--|/?[a-zA-Z]|[!?/])")
+_NAME = re.compile(r"[^\s/>]*")
+#: What lies between attributes, and an attribute's name with the equals sign after it.
+_BETWEEN = re.compile(r"[\s/]*")
+_ATTRIBUTE = re.compile(r"[^\s/>][^\s/>=]*(?:\s*+=\s*+)?")
+_BARE = re.compile(r"[^\s>]*")
 _NAMED = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
 _SPACE = re.compile(r"\s+")
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
@@ -30,6 +35,49 @@ _FIRST, _LAST = TAGS.index("nav"), len(TAGS) + len(STEMS)
 FEATURES = len(TAGS) + len(STEMS) + 9
 
 
+def _tags(source: str):
+    """Begin, end, slash, name and attributes of every tag; comments and declarations have no name.
+
+    The tag of a hidden element ends after the element's content.
+
+    Reads forward only.  A quote opens a value only after an equals sign and if
+    it is closed further on.  A tag that never ends is not a tag.
+    """
+    last = {quote: source.rfind(quote) for quote in "\"'"}
+    last_end = source.rfind(">")
+    at = 0
+    while found := _MARKUP.search(source, at):
+        begin, at = found.span()
+        if found[0] == "<!--":
+            end = source.find("-->", begin + 2)
+            at = end + 3 if end >= 0 else len(source)
+            yield begin, at, "", "", ""
+            continue
+        if begin > last_end:
+            return
+        if not found[0][-1].isalpha():
+            at = source.find(">", at) + 1
+            yield begin, at, "", "", ""
+            continue
+        name = _NAME.match(source, at - 1)
+        at = name.end()
+        while (at := _BETWEEN.match(source, at).end()) < len(source) and source[at] != ">":
+            attribute = _ATTRIBUTE.match(source, at)
+            at = attribute.end()
+            if "=" in attribute[0][1:]:
+                quote = source[at : at + 1]
+                closed = quote in last and quote and at < last[quote]
+                at = source.find(quote, at + 1) + 1 if closed else _BARE.match(source, at).end()
+        if at >= len(source):  # quotes hide the end of the tag: from here on they mean nothing
+            last = dict.fromkeys(last, -1)
+            at = source.find(">", name.end())
+        kind, attributes, at = name[0].lower(), source[name.end() : at], at + 1
+        if kind in HIDDEN and found[0][1] != "/":  # its content is no markup
+            closing = _END[kind].search(source, at)
+            at = closing.start() if closing else len(source)
+        yield begin, at, found[0][1] == "/", kind, attributes
+
+
 class Page:
     """Nodes in page order (parents first), and text pieces with their node."""
 
@@ -37,36 +85,42 @@ class Page:
         self.tag, self.attrs, self.parent = ["#root"], [""], [-1]
         self.pieces: list[tuple[int, int, str]] = []  # node, block, text
         block, stack, at = 0, [0], 0
-        while found := _TAG.search(source, at):
-            if found.start() > at:
-                self.pieces.append((stack[-1], block, source[at : found.start()]))
-            at = found.end()
-            name = found[2]
+        outer = [0]  # for each open element the place of the nearest one that is no inline element
+        open_: dict[str, int] = {}
+
+        def close(depth: int) -> None:
+            for node in stack[depth:]:
+                open_[self.tag[node]] -= 1
+            del stack[depth:], outer[depth:]
+
+        for begin, end, slash, name, attributes in _tags(source):
+            if begin > at:
+                self.pieces.append((stack[-1], block, source[at:begin]))
+            at = end
             if not name:
                 continue
-            name = name.lower()
             if name not in INLINE:
                 block += 1
-            if found[1]:
-                for depth in range(len(stack) - 1, 0, -1):
-                    if self.tag[stack[depth]] == name:
-                        del stack[depth:]
-                        break
+            if slash:
+                if open_.get(name):
+                    depth = len(stack) - 1
+                    while self.tag[stack[depth]] != name:
+                        depth -= 1
+                    close(depth)
                 continue
             if name not in INLINE:  # may end an open paragraph or item, with the inline elements left open in it
-                depth = len(stack) - 1
-                while depth and self.tag[stack[depth]] in INLINE:
-                    depth -= 1
+                depth = outer[-1]
                 if self.tag[stack[depth]] == "p" or self.tag[stack[depth]] in SIBLING.get(name, ()):
-                    del stack[depth:]
+                    close(depth)
             self.tag.append(name)
-            self.attrs.append(found[3])
+            self.attrs.append(attributes)
             self.parent.append(stack[-1])
-            if name in HIDDEN:
-                end = _END[name].search(source, at)
-                at = end.start() if end else len(source)
-            if name not in VOID and not found[3].rstrip().endswith("/"):
+            if name == "br":
+                self.pieces.append((stack[-1], block, " "))
+            if name not in VOID:
+                outer.append(outer[-1] if name in INLINE else len(stack))
                 stack.append(len(self.tag) - 1)
+                open_[name] = open_.get(name, 0) + 1
         if at < len(source):
             self.pieces.append((stack[-1], block, source[at:]))
 

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.dom import HIDDEN, Page, decode
+from tidemark.llm.shingles import pieces
 from tidemark.llm.scratch import written
 
 
@@ -142,8 +143,8 @@ def _predict(tree, x: np.ndarray) -> np.ndarray:
 def main_texts(trees: list, sources) -> list[str]:
     """Main text of every page."""
     out = []
-    for begin in range(0, len(sources), 1000):
-        pages = [Page(s or "") for s in sources[begin : begin + 1000]]
+    for part in pieces(np.array([len(s or "") for s in sources]), 2_000_000):
+        pages = [Page(s or "") for s in sources[part]]
         x = np.concatenate([p.features() for p in pages])
         chance = 1 / (1 + np.exp(-2 * sum(w * _predict(t, x) for w, t in trees)))
         at = 0

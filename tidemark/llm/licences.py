@@ -23,6 +23,10 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.groups import attach
+from tidemark.llm.names import unused
+from tidemark.llm.scratch import written
+
 #: Licence identifiers and texts that stand for them.
 KNOWN = (
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
@@ -155,6 +159,7 @@ def scan(docs: DataFrame, known: DataFrame, text: str = "text") -> DataFrame:
     are replaced.
     """
     docs = docs.drop("licences", "whole_text")
+    key, finds = unused(docs, "text_digest", "finds")
     listed = known.select("licence", _joined(canonical(F.col("text"))).alias("text")).where("text != ''")
     lengths = sorted(r[0] for r in listed.select(F.length("text")).distinct().collect())
     listed = listed.select("licence", F.sha2("text", 256).alias("digest")).distinct()
@@ -168,10 +173,13 @@ def scan(docs: DataFrame, known: DataFrame, text: str = "text") -> DataFrame:
         .select("text_digest", F.sha2("u.unit", 256).alias("digest"), "u.whole")
         .join(listed, "digest")
         .groupBy("text_digest")
-        .agg(F.array_sort(F.collect_set("licence")).alias("licences"), F.max("whole").alias("whole_text"))
+        .agg(F.array_sort(F.collect_set("licence")).alias("licences"), F.max("whole").alias("whole_text"), F.count("*").alias(finds))
+        .withColumnRenamed("text_digest", key)
     )
-    key = F.sha2(F.coalesce(F.col(text), F.lit("")), 256)
-    return docs.join(found, key == F.col("text_digest"), "left").drop("text_digest").withColumns({
+    # a text that many documents share has as many finds, at least
+    keyed = docs.withColumn(key, F.sha2(F.coalesce(F.col(text), F.lit("")), 256))
+    scanned = attach(keyed, written(found, "finds"), key, finds, docs.count(), F.monotonically_increasing_id())
+    return scanned.select(*docs.columns, "licences", "whole_text").withColumns({
         "licences": F.coalesce("licences", F.array().cast("array<string>")),
         "whole_text": F.coalesce("whole_text", F.lit(False)),
     })

@@ -44,7 +44,7 @@ from tidemark.llm.components import components
 from tidemark.llm.groups import attach
 from tidemark.llm.names import unused
 from tidemark.llm.scratch import written
-from tidemark.llm.shingles import OWNER_SHIFT, mix, shingles, weighted
+from tidemark.llm.shingles import OWNER_SHIFT, mix, pieces, shingles, weighted
 
 SIMILARITY = 0.8
 _ROWS = 5
@@ -114,22 +114,10 @@ def signatures(texts, registers: int = _REGISTERS) -> np.ndarray:
     return out
 
 
-def _pieces(size: np.ndarray, most: int = 500_000):
-    """Ranges of rows with about ``most`` characters together, and no more rows than that."""
-    begin, total = 0, 0
-    for i, n in enumerate(size):
-        total += n + 1
-        if total >= most:
-            yield slice(begin, i + 1)
-            begin, total = i + 1, 0
-    if begin < len(size):
-        yield slice(begin, len(size))
-
-
 def _hashed(frames):
     places = np.arange(16, dtype=np.uint64) * np.uint64(4)
     for frame in frames:
-        for part in _pieces(frame["text"].str.len().to_numpy()):
+        for part in pieces(frame["text"].str.len().to_numpy()):
             signature = signatures(frame["text"].iloc[part].tolist())
             folded = np.zeros((len(signature), _BANDS), np.uint64)
             for row in range(_ROWS):
@@ -169,7 +157,7 @@ def similarities(left, right) -> np.ndarray:
 
 def _similar(frames):
     for frame in frames:
-        for part in _pieces((frame["left_text"].str.len() + frame["right_text"].str.len()).to_numpy()):
+        for part in pieces((frame["left_text"].str.len() + frame["right_text"].str.len()).to_numpy()):
             some = frame.iloc[part]
             linked = similarities(some["left_text"].tolist(), some["right_text"].tolist()) >= SIMILARITY
             yield some.loc[linked, ["component", "other"]]
@@ -241,7 +229,7 @@ def _small_pairs(state: DataFrame, apart: DataFrame) -> DataFrame:
 def _elements(frames):
     """Every text's shingles as a set: the n-th occurrence of a shingle is an element of its own."""
     for frame in frames:
-        for part in _pieces(frame["text"].str.len().to_numpy()):
+        for part in pieces(frame["text"].str.len().to_numpy()):
             some = frame.iloc[part]
             hashed, count = weighted(*shingles(some["text"].tolist()))
             owner = np.repeat((hashed >> OWNER_SHIFT).astype(np.int64), count)

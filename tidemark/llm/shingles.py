@@ -26,6 +26,18 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def pieces(size: np.ndarray, most: int = 500_000):
+    """Ranges of rows with about ``most`` characters together, and no more rows than that."""
+    begin, total = 0, 0
+    for i, n in enumerate(size):
+        total += n + 1
+        if total >= most:
+            yield slice(begin, i + 1)
+            begin, total = i + 1, 0
+    if begin < len(size):
+        yield slice(begin, len(size))
+
+
 def _power_tables(n: int) -> list[np.ndarray]:
     if len(_powers[0]) < n:
         for i, factor in enumerate((_BASE, _INVERSE)):

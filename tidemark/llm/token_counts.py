@@ -5,19 +5,26 @@ documents, tokens and characters of each source, language and tokenizer
 version.  An insert adds, a delete takes away, and a revised count does both.
 Totals are the sums over all batches, so a change costs no more than itself.
 
-A batch may be committed any number of times, also at once or after a crash:
-every attempt is stored apart and one attempt per batch counts.  Null sources
+A batch may be committed any number of times, also at once or after a crash.
+Every attempt stores its changes apart and then enters the ledger's register;
+the first to enter counts, with or without changes, and later ones change
+nothing.  ``compact`` folds all batches into one, so that totals stay cheap.
+
+Null sources
 and languages are groups of their own; null texts have no tokens.
 """
 
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
+import time
 import uuid
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +32,8 @@ from tidemark.session import fresh_checkpoint
 
 GROUP = ("source", "lang", "tokenizer")
 SUMS = ("documents", "tokens", "chars")
-_LEDGER = "batch string, attempt string, source string, lang string, tokenizer string, documents long, tokens long, chars long"
+_CHANGES = "source string, lang string, tokenizer string, documents long, tokens long, chars long, attempt string"
+_REGISTER = "batch string, attempt string, entered double, replaces array<string>"
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -69,18 +77,58 @@ def changes(before: DataFrame | None, after: DataFrame | None) -> DataFrame:
     return whole.groupBy(*GROUP).agg(*(F.sum(c).alias(c) for c in SUMS))
 
 
-def commit(ledger: str, batch: str, delta: DataFrame) -> None:
-    """Store ``delta`` as ``batch``; further commits of the batch change nothing."""
-    rows = delta.select(F.lit(batch).alias("batch"), F.lit(uuid.uuid4().hex).alias("attempt"), *GROUP, *SUMS)
-    rows.coalesce(1).write.mode("append").parquet(ledger)
+def _register(spark: SparkSession, ledger: str) -> DataFrame:
+    """The attempt that counts of every batch, and the attempts that it ``replaces``."""
+    try:
+        rows = spark.read.schema(_REGISTER).parquet(f"{ledger}/register")
+    except AnalysisException:  # nothing has been committed yet
+        rows = spark.createDataFrame([], _REGISTER)
+    first = F.min(F.struct("entered", "attempt", "replaces")).alias("first")
+    return rows.groupBy("batch").agg(first).select("batch", "first.attempt", "first.replaces")
+
+
+def _live(register: DataFrame) -> DataFrame:
+    """Attempts whose changes make up the totals."""
+    replaced = register.select(F.explode("replaces").alias("attempt"))
+    return register.select("attempt").join(replaced, "attempt", "left_anti")
+
+
+def commit(ledger: str, batch: str, delta: DataFrame, replaces: list[str] | None = None) -> None:
+    """Store ``delta`` as ``batch``; further commits of the batch change nothing.
+
+    ``replaces`` names attempts whose changes ``delta`` already holds.
+    """
+    spark = delta.sparkSession
+    if not _register(spark, ledger).where(F.col("batch") == batch).isEmpty():
+        return
+    attempt = uuid.uuid4().hex
+    delta.select(*GROUP, *SUMS).coalesce(1).write.parquet(f"{ledger}/changes/attempt={attempt}")
+    entry = spark.createDataFrame([(batch, attempt, time.time(), replaces or [])], _REGISTER)
+    entry.coalesce(1).write.mode("append").parquet(f"{ledger}/register")
+
+
+def _sums(spark: SparkSession, ledger: str, live: DataFrame) -> DataFrame:
+    attempts = [r.attempt for r in live.collect()]  # one per batch since the last compaction
+    if not attempts:
+        return spark.createDataFrame([], _CHANGES).drop("attempt")
+    paths = [f"{ledger}/changes/attempt={attempt}" for attempt in attempts]
+    rows = spark.read.schema(_CHANGES.rpartition(",")[0]).parquet(*paths)
+    sums = rows.groupBy(*GROUP).agg(*(F.sum(c).alias(c) for c in SUMS))
+    return sums.where(" or ".join(f"{c} != 0" for c in SUMS))
 
 
 def totals(spark: SparkSession, ledger: str) -> DataFrame:
     """Documents, tokens and characters per group; groups that are back at nothing are left out."""
-    rows = spark.read.schema(_LEDGER).parquet(ledger)
-    counted = rows.groupBy("batch").agg(F.min("attempt").alias("attempt"))
-    sums = rows.join(counted, ["batch", "attempt"]).groupBy(*GROUP).agg(*(F.sum(c).alias(c) for c in SUMS))
-    return sums.where(" or ".join(f"{c} != 0" for c in SUMS))
+    return _sums(spark, ledger, _live(_register(spark, ledger)))
+
+
+def compact(spark: SparkSession, ledger: str) -> None:
+    """Fold the changes of all batches so far into one; their names still count as committed."""
+    live = _live(_register(spark, ledger)).checkpoint()
+    replaces = [r.attempt for r in live.collect()]
+    # two at once would both replace the same changes: the name lets only one of them in
+    name = "compaction-" + hashlib.sha256("".join(sorted(replaces)).encode()).hexdigest()
+    commit(ledger, name, _sums(spark, ledger, live), replaces)
 
 
 def token_totals(spark: SparkSession, base: str, tokenizer: str | None = None) -> DataFrame:

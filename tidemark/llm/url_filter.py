@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import bloom
+from tidemark.llm.groups import attach
+from tidemark.llm.names import unused
 
 _BITS = 4
 #: Host, start of path, verdict.
@@ -48,6 +50,7 @@ def judge(urls: DataFrame, rules: DataFrame, url: str = "url") -> DataFrame:
     added names are replaced.
     """
     urls = with_parts(urls.drop("rule", "verdict"), url)
+    address, n = unused(urls, "address", "n")
     rules = rules.where(F.col("host").isNotNull()).select(
         F.concat("host", F.coalesce("path", F.lit(""))).alias("rule"), "verdict",
         F.size(F.split("host", r"\.")).alias("labels"), F.length(F.coalesce("path", F.lit(""))).alias("start"),
@@ -70,23 +73,24 @@ def judge(urls: DataFrame, rules: DataFrame, url: str = "url") -> DataFrame:
     tries = F.flatten(F.transform(
         suffixes, lambda host: F.transform(starts, lambda n: F.concat(host, F.substring(F.col("path"), F.lit(1), n)))
     ))
+    distinct = urls.groupBy("host", "path").agg(F.count("*").alias(n))
     possible = (
-        urls.select("host", "path").distinct()
-        .withColumn("rule", F.explode(tries))
+        distinct.withColumn("rule", F.explode(tries))
         .withColumn("block", bloom.block(key, blocks))
         .join(F.broadcast(listed), "block")
         .where(bloom.contains(F.col("bits"), key, _BITS))
-        .select("host", "path", "rule")
+        .select("host", "path", n, "rule")
     )
     decided = (
         possible.join(rules.select("rule", "verdict"), "rule")
-        .groupBy("host", "path")
+        .groupBy("host", "path", n)
         .agg(F.max(F.struct(F.length("rule"), F.col("verdict") == "block", "rule", "verdict")).alias("best"))
-        .select("host", "path", "best.rule", "best.verdict")
-    )
-    return urls.join(decided, ["host", "path"], "left").withColumn(
-        "verdict", F.coalesce("verdict", F.lit("allow"))
+        .select(F.concat("host", "path").alias(address), n, "best.rule", "best.verdict")
     )
+    # a host has no slash and a path begins with one, so both together are one key
+    keyed = urls.withColumn(address, F.concat("host", "path"))
+    judged = attach(keyed, decided, address, n, urls.count(), F.monotonically_increasing_id())
+    return judged.drop(address, n).withColumn("verdict", F.coalesce("verdict", F.lit("allow")))
 
 
 def page_verdicts(spark: SparkSession, base: str) -> DataFrame:
