@@ -59,6 +59,8 @@ _SMALL = 12
 _LEAST_AGREEMENT = 40
 #: Members of a component that a text is compared with before all others.
 _FIRST = 16
+#: Parts of the shingles whose parity is compared before the texts.
+_PARITY = 1024
 #: Logarithm of the ratio between neighbouring classes of text sizes.
 _CLASS = 0.05
 
@@ -227,7 +229,12 @@ def _small_pairs(state: DataFrame, apart: DataFrame) -> DataFrame:
 
 
 def _elements(frames):
-    """Every text's shingles as a set: the n-th occurrence of a shingle is an element of its own."""
+    """Every text's shingles as a set: the n-th occurrence of a shingle is an element of its own.
+
+    ``parity`` has a bit for each of many parts of the elements, set if the
+    text has an odd number of that part.  Two texts differ in at least as many
+    elements as bits.
+    """
     for frame in frames:
         for part in pieces(frame["text"].str.len().to_numpy()):
             some = frame.iloc[part]
@@ -236,26 +243,29 @@ def _elements(frames):
             first = np.repeat(np.cumsum(count) - count, count)
             element = np.repeat(hashed & ((np.uint64(1) << OWNER_SHIFT) - np.uint64(1)), count)
             element = mix(element + (np.arange(len(element)) - first).astype(np.uint64) * np.uint64(0xD1342543DE82EF95))
+            parity = np.bincount(owner * _PARITY + (element % np.uint64(_PARITY)).astype(np.int64), minlength=len(some) * _PARITY) % 2
             yield pd.DataFrame({
                 "text_key": some["text_key"].array,
+                "parity": list(np.packbits(parity.astype(bool)).view(np.int64).reshape(len(some), -1)),
                 "elements": np.split(element.view(np.int64), np.searchsorted(owner, np.arange(1, len(some)))),
             })
 
 
 def _rare_elements(crowded: DataFrame, texts: DataFrame) -> DataFrame:
-    """The rarest elements of every text, with the text's ``size`` and the element's ``place`` in it.
+    """The rarest elements of every text, with the element's ``place``, and the text's ``size`` and ``parity``.
 
     The order, rarest first, is the same for all texts.  A text that is at
     least as similar as ``SIMILARITY`` lacks at most a share of
     1 - ``SIMILARITY`` of the elements, so the elements beyond that many need
     not be looked up.  Elements of one text alone only take up places.
     """
-    elements = written(
+    sets = written(
         texts.join(crowded, "text_key", "left_semi").select("text_key", "text")
-        .mapInPandas(_elements, "text_key string, elements array<bigint>")
-        .select("text_key", F.size("elements").alias("size"), F.explode("elements").alias("number"))
-        .select("text_key", "size", F.col("number").cast("string").alias("element")),
-        "elements",
+        .mapInPandas(_elements, "text_key string, parity array<bigint>, elements array<bigint>"),
+        "sets",
+    )
+    elements = sets.select("text_key", F.size("elements").alias("size"), F.explode("elements").alias("number")).select(
+        "text_key", "size", F.col("number").cast("string").alias("element")
     )
     shared = written(elements.groupBy("element").agg(F.count("*").alias("n")).where("n > 1"), "shared")
     found = attach(elements, shared, "element", "n", elements.count(), F.hash("text_key")).where("n IS NOT NULL")
@@ -264,7 +274,7 @@ def _rare_elements(crowded: DataFrame, texts: DataFrame) -> DataFrame:
     return (
         found.withColumn("place", alone + F.row_number().over(text.orderBy("n", "element")))
         .where(F.col("place") <= F.floor(F.col("size") * (1 - SIMILARITY) + 1e-6) + 1)
-        .select("text_key", "size", "element", "place").join(crowded, "text_key")
+        .select("text_key", "size", "element", "place").join(crowded, "text_key").join(sets.select("text_key", "parity"), "text_key")
     )
 
 
@@ -276,12 +286,13 @@ def _rare_pairs(state: DataFrame, apart: DataFrame, texts: DataFrame) -> DataFra
     """Pairs of unconnected texts of large buckets that can be similar by their rarest elements.
 
     Similar texts share at least ``least`` of their elements together, so at
-    the first element that both have, enough must be left on either side.
+    the first element that both have, enough must be left on either side, and
+    their parities may not tell that they differ in too many.
     The shorter text is looked up by its own size, the longer one by all sizes
     that its element's place leaves possible.
     """
     sizes = state.groupBy("component").agg(F.count("*").alias("connected"))
-    crowded = _members(state, apart.where(F.col("n") > _SMALL).select("bucket")).select("text_key", "marks", "component").distinct()
+    crowded = _members(state, apart.where(F.col("n") > _SMALL).select("bucket")).select("text_key", "component").distinct()
     rare = written(_rare_elements(crowded.join(sizes, "component"), texts), "rare")
     least = SIMILARITY / (1 + SIMILARITY)
     left = F.col("size") - F.col("place") + 1
@@ -300,21 +311,23 @@ def _rare_pairs(state: DataFrame, apart: DataFrame, texts: DataFrame) -> DataFra
     )
     groups = written(groups, "groups")
     shorter, longer = (written(x.join(groups, key), "looked_up") for x in (shorter, longer))
-    other = longer.select(*key, *(F.col(c).alias(f"b_{c}") for c in ("text_key", "marks", "component", "size", "place", "home")))
+    other = longer.select(*key, *(F.col(c).alias(f"b_{c}") for c in ("text_key", "parity", "component", "size", "place", "home")))
     enough = F.least(left, F.col("b_size") - F.col("b_place") + 1) >= least * (F.col("size") + F.col("b_size")) - 1e-6
+    differ = sum(F.bit_count(F.get("parity", F.lit(i)).bitwiseXOR(F.get("b_parity", F.lit(i)))) for i in range(_PARITY // 64))
+    enough &= differ <= (1 - 2 * least) * (F.col("size") + F.col("b_size")) + 1e-6
     possible = enough & (F.col("component") != F.col("b_component")) & (F.col("size") <= F.col("b_size"))
     away = shorter.where("component != home").join(other, key).where(possible)
     home = shorter.where("component = home").join(other.where("b_component != b_home"), key).where(possible)
     pair = lambda rows, a, b: rows.select(
         F.col(f"{a}text_key").alias("a"), F.col(f"{b}text_key").alias("b"), F.col(f"{a}component").alias("component"),
-        F.col(f"{b}component").alias("other"), _agreement("marks", "b_marks").alias("agreement"),
+        F.col(f"{b}component").alias("other"), differ.alias("differ"),
     )
     return pair(away, "", "b_").unionByName(pair(home, "b_", "")).distinct()
 
 
 def _likeliest(pairs: DataFrame) -> DataFrame:
-    """Of every text's pairs with one component, those that agree in most registers."""
-    order = Window.partitionBy("a", "other").orderBy(F.desc("agreement"), "b")
+    """Of every text's pairs with one component, those that seem to differ least."""
+    order = Window.partitionBy("a", "other").orderBy("differ", "b")
     return pairs.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= _FIRST).drop("nth")
 
 
