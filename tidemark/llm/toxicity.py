@@ -28,13 +28,15 @@ from dataclasses import dataclass, field
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _WORD = re.compile(r"\w+")
 _ENCODING = "utf-32-le"
 _LEVEL = 12
 _KEEP = 400_000
+#: Least log-likelihood ratio of a toxic word; chance gives as much to one word in two million.
+_EVIDENCE = 25
 #: Relative savings from which a window counts: lenient and strict.
 _GAINS = (0.3, 0.5)
 
@@ -119,12 +121,22 @@ def _word_counts(frames):
         })
 
 
-def fit(labelled: DataFrame, toxic_words: int = 4000, ordinary_words: int = 8000) -> ToxicityModel:
+def _evidence(toxic: Column, ordinary: Column, n_toxic: int, n_plain: int) -> Column:
+    """Log-likelihood ratio of a word's being more frequent in one class, from the texts that hold it."""
+    share = (toxic + ordinary) / (n_toxic + n_plain)
+    part = lambda seen, expected: F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
+    return 2 * sum(
+        part(held, n * share) + part(n - held, n * (1 - share)) for held, n in ((toxic, n_toxic), (ordinary, n_plain))
+    )
+
+
+def fit(labelled: DataFrame, ordinary_words: int = 8000) -> ToxicityModel:
     """Build the dictionaries and the calibration from ``(text, toxic)`` rows.
 
     ``labelled`` should be a bounded sample.  Three quarters of its distinct
-    texts feed the dictionaries, the rest the calibration.  Only the chosen
-    words and a few numbers per calibration text reach the driver.
+    texts feed the dictionaries, the rest the calibration.  Every word that is
+    significantly more frequent in toxic texts takes part, however rare.  Only
+    the chosen words and a few numbers per calibration text reach the driver.
     """
     rows = (
         labelled.where(F.col("toxic").isin(0, 1))
@@ -148,10 +160,8 @@ def fit(labelled: DataFrame, toxic_words: int = 4000, ordinary_words: int = 8000
         .withColumn("lift", F.log((F.col("toxic") + 0.5) / (n_toxic + 1)) - F.log((F.col("ordinary") + 0.5) / (n_plain + 1)))
         .checkpoint()
     )
-    marked = (
-        counts.where((F.col("toxic") >= max(2, 0.01 * n_toxic)) & (F.col("lift") > 2))
-        .orderBy(F.desc("toxic"), "word").limit(toxic_words).collect()
-    )
+    evidence = _evidence(F.col("toxic"), F.col("ordinary"), n_toxic, n_plain)
+    marked = counts.where((F.col("lift") > 2) & (evidence >= _EVIDENCE)).orderBy(F.desc("toxic"), "word").collect()
     common = (
         counts.where((F.col("ordinary") > 0) & (F.col("lift") < 1))
         .orderBy(F.desc("ordinary"), "word").limit(ordinary_words).collect()
