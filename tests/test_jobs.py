@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from tidemark.plans import orders, sensors, shop, udfs
+from tidemark.plans import orders, sensors, shop, streams, udfs
 from tidemark.sinks.tables import write_routes
 
 
@@ -62,12 +62,12 @@ def test_rich_map_laws(spark, sf_small):
 
 
 def test_co_process_matches_as_many_as_reconciliation(spark, sf_small):
-    matched = udfs.co_process(spark, sf_small).where("outcome = 'matched'").count()
+    matched = streams.co_process(spark, sf_small).where("outcome = 'matched'").count()
     assert matched == orders.reconcile_matched(spark, sf_small).count()
 
 
 def test_keyed_process_counts_every_reading(spark, sf_small):
-    out = udfs.keyed_process(spark, sf_small)
+    out = streams.keyed_process(spark, sf_small)
     readings = out.where("kind = 'reading'")
     assert readings.count() == spark.read.parquet(os.path.join(sf_small, "sensor_readings.parquet")).count()
     # every sensor ends quiet: the end of input fires its last timer

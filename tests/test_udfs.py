@@ -1,4 +1,4 @@
-"""User-function runtimes: aggregates, rich maps and keyed processes."""
+"""User-function runtimes: aggregates and rich maps."""
 
 from __future__ import annotations
 
@@ -10,12 +10,8 @@ from pyspark import cloudpickle
 from pyspark.sql import types as T
 
 from tidemark.operators.udfs import (
-    CoProcessor,
-    KeyedProcessor,
     RichMap,
     aggregate,
-    co_process,
-    keyed_process,
     rich_map,
 )
 from tidemark.plans.udfs import CountAndMean, TaskRowNumbers
@@ -53,50 +49,6 @@ def test_rich_map_numbers_rows_per_task(spark):
         assert sorted(nums) == list(range(1, len(nums) + 1))
 
 
-class Gaps(KeyedProcessor):
-    def process(self, row, ctx):
-        ctx.register_timer(row["t"] + 3)
-        return [(ctx.key[0], "row", row["t"])]
-
-    def on_timer(self, ts, ctx):
-        return [(ctx.key[0], "timer", ts)]
-
-
-def test_keyed_process_orders_rows_and_timers(spark):
-    rows = [("k", 10), ("k", 1), ("k", 2), ("j", 5)]
-    df = spark.createDataFrame(rows, "k string, t long")
-    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("kind", T.StringType()), T.StructField("t", T.LongType())])
-    got = [tuple(r) for r in keyed_process(df, ["k"], ["t"], Gaps, schema).collect()]
-    k_rows = [x for x in got if x[0] == "k"]
-    assert k_rows == [("k", "row", 1), ("k", "row", 2), ("k", "timer", 4), ("k", "timer", 5), ("k", "row", 10), ("k", "timer", 13)]
-    assert [x for x in got if x[0] == "j"] == [("j", "row", 5), ("j", "timer", 8)]
-
-
-class Pairs(CoProcessor):
-    def open(self, ctx):
-        ctx.state["l"], ctx.state["r"] = [], []
-
-    def process_left(self, row, ctx):
-        if ctx.state["r"]:
-            return [(ctx.key[0], row["t"], ctx.state["r"].pop(0))]
-        ctx.state["l"].append(row["t"])
-        return []
-
-    def process_right(self, row, ctx):
-        if ctx.state["l"]:
-            return [(ctx.key[0], ctx.state["l"].pop(0), row["t"])]
-        ctx.state["r"].append(row["t"])
-        return []
-
-
-def test_co_process_shares_state_per_key(spark):
-    left = spark.createDataFrame([("x", 1), ("x", 5), ("y", 2)], "k string, t long")
-    right = spark.createDataFrame([("x", 3), ("y", 1), ("z", 9)], "k string, t long")
-    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("l", T.LongType()), T.StructField("r", T.LongType())])
-    got = sorted(tuple(r) for r in co_process(left, right, ["k"], ["t"], Pairs, schema).collect())
-    assert got == [("x", 1, 3), ("y", 2, 1)]
-
-
 class FailingMap(RichMap):
     """Writes a marker on tear-down and fails on its first batch."""
 

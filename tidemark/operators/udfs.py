@@ -1,5 +1,5 @@
 """User functions: scalar maps, rich maps, table functions, mergeable
-aggregates and keyed process functions.
+and aggregates.
 
 Built-in jobs avoid Python; these are for users' own code.  Everything is
 vectorised through Arrow batches and every runtime streams its input:
@@ -8,18 +8,15 @@ vectorised through Arrow batches and every runtime streams its input:
 * ``rich_map``: per-task set-up and tear-down around a batch iterator.
 * ``flat_map``: an Arrow table function fed whole record batches.
 * ``aggregate``: an accumulator merged in two phases; the merge step of a
-  key sees at most one partial per input partition.
-* ``keyed_process`` / ``co_process``: user code per key with state and
-  event-time timers, fed each partition's rows sorted by key and order
-  (a secondary sort) as a stream of batches: no per-key call, and a large
-  key never has to fit in memory.
+  key sees at most a few partials per input partition.
+
+Code that keeps state or timers per key is a ``StatefulProcessor`` on a stream:
+see ``tidemark.streaming.processors``.
 """
 
 from __future__ import annotations
 
-import heapq
-from collections.abc import Callable, Iterable, Iterator
-from typing import Any
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark import TaskContext
@@ -27,6 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Keys in a partial accumulator before it is passed on.
+_ACCUMULATED = 100_000
+
 # ------------------------------------------------------------ scalar maps
 
 
@@ -126,7 +126,10 @@ def aggregate(
     result_schema: str,
 ) -> DataFrame:
     """Two-phase aggregation: partial accumulators per partition
-    (``mapInPandas``), then per key merge and finish (``applyInPandas``)."""
+    (``mapInPandas``), then per key merge and finish (``applyInPandas``).
+
+    A partition's accumulator is passed on whenever it holds
+    ``_ACCUMULATED`` keys, so memory does not grow with the number of keys."""
     partial_schema = f"{key_schema}, {agg.accumulator_schema}"
 
     def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -136,6 +139,9 @@ def aggregate(
                 continue
             part = agg.add(pdf, keys)
             acc = part if acc is None else agg.merge(pd.concat([acc, part], ignore_index=True), keys)
+            if len(acc) >= _ACCUMULATED:
+                yield acc
+                acc = None
         if acc is not None:
             yield acc
 
@@ -145,170 +151,3 @@ def aggregate(
     return df.mapInPandas(partials, schema=partial_schema).groupBy(*keys).applyInPandas(
         finish, schema=f"{key_schema}, {result_schema}"
     )
-
-
-# -------------------------------------------------------- keyed processes
-
-
-class KeyContext:
-    """What user code sees for the current key: the key, keyed state (a
-    dict that lives as long as the key), event-time timers and the time."""
-
-    def __init__(self, key: tuple):
-        self.key = key
-        self.state: dict[str, Any] = {}
-        self.time: Any = None
-        self._heap: list = []
-        self._live: set = set()
-
-    def register_timer(self, ts: Any) -> None:
-        if ts not in self._live:
-            self._live.add(ts)
-            heapq.heappush(self._heap, ts)
-
-    def delete_timer(self, ts: Any) -> None:
-        self._live.discard(ts)
-
-    def _due(self, before: Any):
-        while self._heap and (before is None or self._heap[0] < before):
-            ts = heapq.heappop(self._heap)
-            if ts in self._live:
-                self._live.discard(ts)
-                yield ts
-
-
-class KeyedProcessor:
-    """User code run on every row of a key, in order.
-
-    ``process`` gets the row (a dict) and the key's context and returns
-    output tuples; ``on_timer`` runs for each timer once event time passes
-    it (before the first later row, and at the end of input); ``close``
-    may emit final rows.
-    """
-
-    def open(self, ctx: KeyContext) -> None:
-        pass
-
-    def process(self, row: dict, ctx: KeyContext) -> Iterable[tuple]:
-        return ()
-
-    def on_timer(self, ts: Any, ctx: KeyContext) -> Iterable[tuple]:
-        return ()
-
-    def close(self, ctx: KeyContext) -> Iterable[tuple]:
-        return ()
-
-
-def _key_of(values: tuple) -> tuple:
-    return tuple(None if (v is None or (isinstance(v, float) and v != v)) else v for v in values)
-
-
-def keyed_process(
-    df: DataFrame,
-    keys: list[str],
-    order: list[str],
-    factory: Callable[[], KeyedProcessor],
-    schema: T.StructType,
-    time_col: str | None = None,
-    timer_unit_ms: int = 1000,
-) -> DataFrame:
-    """Run a ``KeyedProcessor`` per key over the key's rows in ``order``.
-
-    Rows are hash-partitioned by key and sorted by (key, order) inside each
-    partition; one Python call per partition then walks the sorted Arrow
-    batches, starting a fresh processor at each new key.  Many small keys
-    cost no per-key call, and a large key streams through in batches.
-    Timers are in the units of ``time_col`` (default the first order column).
-    On a streaming DataFrame (with a watermark) the same processor runs in
-    keyed state; ``timer_unit_ms`` converts its timer units to milliseconds.
-    """
-    tcol = time_col or order[0]
-    names = schema.names
-
-    def finish(proc: KeyedProcessor, ctx: KeyContext, out: list) -> None:
-        for ts in ctx._due(None):
-            ctx.time = ts
-            out.extend(proc.on_timer(ts, ctx))
-        out.extend(proc.close(ctx))
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        proc, ctx, current = None, None, None
-        for pdf in batches:
-            out: list[tuple] = []
-            for row in pdf.to_dict("records"):
-                key = _key_of(tuple(row[k] for k in keys))
-                if proc is None or key != current:
-                    if proc is not None:
-                        finish(proc, ctx, out)
-                    proc, ctx, current = factory(), KeyContext(key), key
-                    proc.open(ctx)
-                t = row[tcol]
-                for ts in ctx._due(t):
-                    ctx.time = ts
-                    out.extend(proc.on_timer(ts, ctx))
-                ctx.time = t
-                out.extend(proc.process(row, ctx))
-            if out:
-                yield pd.DataFrame(out, columns=names)
-        if proc is not None:
-            out = []
-            finish(proc, ctx, out)
-            if out:
-                yield pd.DataFrame(out, columns=names)
-
-    if df.isStreaming:
-        return _keyed_process_stream(df, keys, order, factory, schema, tcol, timer_unit_ms)
-    ordered = df.repartition(*[F.col(k) for k in keys]).sortWithinPartitions(*keys, *order)
-    return ordered.mapInPandas(run, schema=schema)
-
-
-def _keyed_process_stream(df, keys, order, factory, schema, tcol, timer_unit_ms):
-    """The same processor on a stream: ``transformWithStateInPandas`` keeps
-    the key's state dict (pickled) in a value state and its timers as
-    event-time timers, which fire when the watermark passes them."""
-    from tidemark.streaming.keyed import KeyedProcessorAdapter
-
-    df.sparkSession.conf.set(
-        "spark.sql.streaming.stateStore.providerClass",
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    )
-    return df.groupBy(*keys).transformWithStateInPandas(
-        statefulProcessor=KeyedProcessorAdapter(factory, order, tcol, schema.names, timer_unit_ms),
-        outputStructType=schema,
-        outputMode="Append",
-        timeMode="EventTime",
-    )
-
-
-class CoProcessor(KeyedProcessor):
-    """User code over two keyed inputs sharing the key's state: rows of the
-    first input go to ``process_left``, of the second to ``process_right``."""
-
-    def process_left(self, row: dict, ctx: KeyContext) -> Iterable[tuple]:
-        return ()
-
-    def process_right(self, row: dict, ctx: KeyContext) -> Iterable[tuple]:
-        return ()
-
-    def process(self, row: dict, ctx: KeyContext) -> Iterable[tuple]:
-        if row["_side"] == "left":
-            return self.process_left(row, ctx)
-        return self.process_right(row, ctx)
-
-
-def co_process(
-    left: DataFrame,
-    right: DataFrame,
-    keys: list[str],
-    order: list[str],
-    factory: Callable[[], CoProcessor],
-    schema: T.StructType,
-    time_col: str | None = None,
-    timer_unit_ms: int = 1000,
-) -> DataFrame:
-    """Run a ``CoProcessor`` per key over both inputs merged in ``order``
-    (two streams are merged the same way)."""
-    tagged = left.withColumn("_side", F.lit("left")).unionByName(
-        right.withColumn("_side", F.lit("right")), allowMissingColumns=True
-    )
-    return keyed_process(tagged, keys, order, factory, schema, time_col, timer_unit_ms)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.scan import Agg, running, running_count
-from tidemark.session import shuffle_partitions
+from tidemark.session import shuffle_partitions, stored
 
 PANE = "_pane"
 LOW = "_low"
@@ -334,6 +334,6 @@ def sliding_top_n(
 
     panes = pane_counts(df, keys, time_col, size, slide, watermark_col=watermark_col, count_name="_n")
     if prune:
-        panes = prune_for_top_n(panes, keys, size, slide, n)
+        panes = prune_for_top_n(stored(panes, "panes"), keys, size, slide, n)
     counts = expand_panes(panes, keys, size, slide)
     return top_n(counts, ["window_end"], order, n).select("window_end", "rank", *keys, "count")

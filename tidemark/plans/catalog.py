@@ -90,8 +90,8 @@ JOBS = {
     "udf_rich_map": udfs.udf_rich_map,
     "udtf_flat_map": udfs.udtf_flat_map,
     "udaf_aggregate": udfs.udaf_aggregate,
-    "keyed_process": udfs.keyed_process,
-    "co_process": udfs.co_process,
+    "keyed_process": streams.keyed_process,
+    "co_process": streams.co_process,
     "rising_level_alert_stream": streams.rising_level_alert_stream,
     "login_failures_stream": streams.login_failures_stream,
     "order_timeout_stream": streams.order_timeout_stream,

@@ -23,8 +23,7 @@ def delivery_routes(behavior: DataFrame) -> DataFrame:
 
 def remove_redeliveries(spark: SparkSession, base: str) -> DataFrame:
     """The clickstream with every action once, as it was first delivered."""
-    routed = delivery_routes(tables.user_behavior(spark, base).select(*ACTION, "seq"))
-    return routed.where(F.col("delivery") == "first").drop("delivery")
+    return tables.user_behavior(spark, base).groupBy(*ACTION).agg(F.min("seq").alias("seq"))
 
 
 REMOVE_REDELIVERIES_SQL = """
@@ -35,21 +34,21 @@ FROM user_behavior GROUP BY ALL
 
 def purchase_funnel(spark: SparkSession, base: str) -> DataFrame:
     """Per item, how many users viewed it, then put it in the cart, then bought it."""
-    steps = tables.user_behavior(spark, base).where(F.col("behavior").isin("pv", "cart", "buy"))
-    pair = Window.partitionBy("user_id", "item_id")
-    at = F.col("epoch_s")
-    followed = (
-        steps.select("user_id", "item_id", "behavior", "epoch_s")
-        .withColumn("viewed", F.min(F.when(F.col("behavior") == "pv", at)).over(pair))
-        .withColumn("carted", F.min(F.when((F.col("behavior") == "cart") & (at >= F.col("viewed")), at)).over(pair))
-        .withColumn("bought", (F.col("behavior") == "buy") & (at >= F.col("carted")))
-    )
-    users = followed.groupBy("item_id", "user_id").agg(
-        F.max("viewed").alias("viewed"), F.max("carted").alias("carted"), F.max("bought").alias("bought")
-    )
+    pair = ["user_id", "item_id"]
+    steps = tables.user_behavior(spark, base).select(*pair, "behavior", "epoch_s")
+
+    def first_after(behavior: str, before: DataFrame, column: str, name: str) -> DataFrame:
+        """The first ``behavior`` of each pair at or after the step before."""
+        at = steps.where(F.col("behavior") == behavior).join(before.select(*pair, column), pair).where(F.col("epoch_s") >= F.col(column))
+        return at.groupBy(*pair).agg(F.min("epoch_s").alias(name))
+
+    viewed = steps.where("behavior = 'pv'").groupBy(*pair).agg(F.min("epoch_s").alias("viewed"))
+    carted = first_after("cart", viewed, "viewed", "carted")
+    bought = first_after("buy", carted, "carted", "bought")
+    users = viewed.join(carted, pair, "left").join(bought, pair, "left")
     return users.groupBy("item_id").agg(
-        F.count("viewed").alias("viewers"), F.count("carted").alias("carted"), F.count_if("bought").alias("bought")
-    ).where("viewers > 0")
+        F.count("viewed").alias("viewers"), F.count("carted").alias("carted"), F.count("bought").alias("bought")
+    )
 
 
 PURCHASE_FUNNEL_SQL = """

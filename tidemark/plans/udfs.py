@@ -1,5 +1,5 @@
 """Jobs built on user functions: a scalar map, a rich map, a table
-function, a mergeable aggregate and keyed / two-input process functions."""
+function and a mergeable aggregate."""
 
 from __future__ import annotations
 
@@ -13,14 +13,9 @@ from pyspark.sql.functions import arrow_udtf
 
 from tidemark.operators.udfs import (
     Aggregator,
-    CoProcessor,
-    KeyContext,
-    KeyedProcessor,
     RichMap,
     aggregate,
-    co_process as _co_process,
     flat_map,
-    keyed_process as _keyed_process,
     map_column,
     rich_map,
 )
@@ -145,99 +140,3 @@ def udaf_aggregate(spark: SparkSession, base: str) -> DataFrame:
 UDAF_AGGREGATE_SQL = """
 SELECT id, count(*) AS count, avg(vc) AS avg_vc FROM sensor_readings GROUP BY id
 """
-
-
-# ---------------------------------------------------------- keyed process
-
-
-class QuietSensorTimer(KeyedProcessor):
-    """Counts a sensor's readings in keyed state and sets an event-time
-    timer five seconds after each reading; a timer that fires with no
-    newer reading reports the sensor quiet."""
-
-    delay = 5
-
-    def process(self, row, ctx: KeyContext):
-        ctx.state["count"] = ctx.state.get("count", 0) + 1
-        last = ctx.state.get("timer")
-        if last is not None:
-            ctx.delete_timer(last)
-        ctx.state["timer"] = int(row["epoch_s"]) + self.delay
-        ctx.register_timer(ctx.state["timer"])
-        return [(ctx.key[0], "reading", int(row["epoch_s"]), ctx.state["count"])]
-
-    def on_timer(self, ts, ctx: KeyContext):
-        ctx.state["timer"] = None
-        return [(ctx.key[0], "quiet", int(ts), ctx.state.get("count", 0))]
-
-
-KEYED_PROCESS_SCHEMA = T.StructType(
-    [
-        T.StructField("id", T.StringType()),
-        T.StructField("kind", T.StringType()),
-        T.StructField("ts", T.LongType()),
-        T.StructField("count", T.LongType()),
-    ]
-)
-
-
-def keyed_process(spark: SparkSession, base: str) -> DataFrame:
-    """User code on every reading of a sensor with keyed state and timers:
-    a row per reading with the running count, and a 'quiet' row whenever
-    five seconds of event time pass without a newer reading."""
-    use_utc(spark)
-    r = tables.sensor_readings(spark, base).select("id", "epoch_s", "seq")
-    return _keyed_process(r, ["id"], ["epoch_s", "seq"], QuietSensorTimer, KEYED_PROCESS_SCHEMA)
-
-
-class PaymentMatcher(CoProcessor):
-    """Matches pays (left) and receipts (right) of one transaction id in
-    event order; a row waits in shared state until its partner arrives."""
-
-    def open(self, ctx: KeyContext):
-        ctx.state["pays"] = []
-        ctx.state["receipts"] = []
-
-    def process_left(self, row, ctx):
-        if ctx.state["receipts"]:
-            rseq = ctx.state["receipts"].pop(0)
-            return [(ctx.key[0], int(row["order_id"]), int(row["seq"]), rseq, "matched")]
-        ctx.state["pays"].append((int(row["order_id"]), int(row["seq"])))
-        return []
-
-    def process_right(self, row, ctx):
-        if ctx.state["pays"]:
-            order_id, pseq = ctx.state["pays"].pop(0)
-            return [(ctx.key[0], order_id, pseq, int(row["seq"]), "matched")]
-        ctx.state["receipts"].append(int(row["seq"]))
-        return []
-
-    def close(self, ctx):
-        out = [(ctx.key[0], o, s, None, "pay_waiting") for o, s in ctx.state["pays"]]
-        out += [(ctx.key[0], None, None, s, "receipt_waiting") for s in ctx.state["receipts"]]
-        return out
-
-
-CO_PROCESS_SCHEMA = T.StructType(
-    [
-        T.StructField("tx_id", T.StringType()),
-        T.StructField("order_id", T.LongType()),
-        T.StructField("pay_seq", T.LongType()),
-        T.StructField("receipt_seq", T.LongType()),
-        T.StructField("outcome", T.StringType()),
-    ]
-)
-
-
-def co_process(spark: SparkSession, base: str) -> DataFrame:
-    """User code over pays and receipts keyed by transaction id with shared
-    per-key state: matched pairs, and rows still waiting at the end."""
-    use_utc(spark)
-    has_tx = F.col("tx_id").isNotNull() & (F.col("tx_id") != "")
-    pays = (
-        tables.order_events(spark, base)
-        .where((F.col("event_type") == "pay") & has_tx)
-        .select("tx_id", "order_id", "epoch_s", "seq")
-    )
-    recs = tables.receipts(spark, base).where(has_tx).select("tx_id", "epoch_s", "seq")
-    return _co_process(pays, recs, ["tx_id"], ["epoch_s", "seq"], PaymentMatcher, CO_PROCESS_SCHEMA)

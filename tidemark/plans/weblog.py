@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.eventtime import with_watermark_before
 from tidemark.operators.windows import sliding_top_n
-from tidemark.session import use_utc
+from tidemark.session import stored, use_utc
 from tidemark.sources import tables
 from tidemark.sources.access_log import parse_access_log
 
@@ -54,7 +54,7 @@ def hot_pages(
     fan-out of panes to windows."""
     use_utc(spark)
     parsed = parse_access_log(tables.access_log(spark, base)).where("valid")
-    reqs = parsed.select("seq", "url", F.unix_seconds("ts").alias("t"))
+    reqs = stored(parsed.select("seq", "url", F.unix_seconds("ts").alias("t")), "requests")
     marked = with_watermark_before(reqs, "t", delay, "seq")
     return sliding_top_n(
         marked, ["url"], "t", size, slide, n, [F.col("count").desc(), F.col("url").asc()], watermark_col="wm", prune=True

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -41,3 +41,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_checkpoint(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one job run."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder under the checkpoint root and read back, for rows that are used several times."""
+    path = fresh_checkpoint(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
