@@ -172,6 +172,24 @@ def test_rates_reach_targets(spark):
     assert mixing.mix(table.drop("quality"), table.select("doc_id", "quality").limit(0)).agg(F.max("rate")).first()[0] == 1
 
 
+def test_domains_are_told_apart_on_held_out_rows(spark):
+    # made-up junk: words with symbols attached
+    rows = [(i, _text(i) if i % 3 else _text(i).replace(" w1", " %%w1"), "prose" if i % 3 else "junk") for i in range(300)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    domains, shares = mixing.posteriors(table.where("doc_id < 200"))
+    held = table.where("doc_id >= 200").select("domain", shares.alias("p")).collect()
+    assert np.mean([domains[int(np.argmax(r.p))] == r.domain for r in held]) > 0.95
+
+
+def test_targets_out_of_reach_give_the_closest_rates(spark):
+    rows = [(i, 100, [0.5, 0.5]) for i in range(20)]  # no rate can change the shares of these
+    table = spark.createDataFrame(rows, "doc_id long, tokens long, domain_shares array<double>")
+    with pytest.warns(UserWarning, match="missed by 0.4"):
+        rates = [r.rate for r in mixing.add_rates(table, ["a", "b"], {"a": 0.9, "b": 0.1}).collect()]
+    assert rates == pytest.approx([1.0] * 20)
+    assert mixing.add_rates(table.limit(0), ["a", "b"], {"a": 0.9, "b": 0.1}).count() == 0
+
+
 def test_toxicity_on_held_out_rows(spark):
     rng = np.random.default_rng(5)
     insults = ["grobble", "snarkfig", "vilewort"]  # made-up toxic words

@@ -9,7 +9,9 @@ The rates solve a nonnegative least-squares problem by projected gradient
 descent from rate 1.  The gradient of a document depends only on its
 probabilities and on one number per domain, so a step is one aggregation over
 the documents and nothing else reaches the driver.  Residuals are whitened by
-the domains' Gram matrix, which makes the full step safe.
+the domains' Gram matrix over the documents that still have a rate above 0, so
+few steps are needed.  They go on until every target is met; where no rates can
+meet them, the closest are taken, with a warning.
 
 Null and empty texts have no tokens; they get a rate too but do not count.
 With no labelled text, or one class only, all rates are 1.  Repeated rows get
@@ -19,6 +21,7 @@ equal rates.  Added columns replace input columns of the same name.
 from __future__ import annotations
 
 import os
+import warnings
 from collections.abc import Mapping
 
 import numpy as np
@@ -31,7 +34,10 @@ from tidemark.llm.scratch import written
 
 #: Share of all tokens per label of ``labels.quality``.
 TARGETS = {1: 0.95, 0: 0.05}
-_STEPS = 30
+#: Share of all tokens by which a domain may miss its target.
+_CLOSE = 1e-4
+#: Steps without a gain of a tenth after which the targets count as out of reach.
+_PATIENCE = 8
 
 
 def _features(text: str) -> list[Column]:
@@ -104,20 +110,31 @@ def add_rates(table: DataFrame, domains: list, targets: Mapping) -> DataFrame:
     p, k = F.col("domain_shares"), len(domains)
     if k < 2:
         return table.withColumn("rate", F.lit(1.0))
-    gram = table.agg(*(F.sum(F.col("tokens") * p[i] * p[j]) for i in range(k) for j in range(k))).first()
-    if gram[0] is None:
-        return table.withColumn("rate", F.lit(1.0))
-    gram = np.array(gram).reshape(k, k)
-    wanted = np.array([float(targets.get(d, 0)) for d in domains])
-    wanted = wanted / wanted.sum() * gram.sum()
+    wanted, total = np.array([float(targets.get(d, 0)) for d in domains]), None
     steps: list[np.ndarray] = []
-    for _ in range(_STEPS):
+    missed: list[float] = []
+    while True:
+        # of the documents with a rate above 0, which a small step can change either way
         rate = _rate(steps, p)
-        now = np.array(table.agg(*(F.sum(F.col("tokens") * p[i] * rate) for i in range(k))).first())
-        if np.abs(now - wanted).max() <= 1e-4 * gram.sum():
-            break
-        steps.append(np.linalg.pinv(gram) @ (wanted - now))
-    return table.withColumn("rate", _rate(steps, p))
+        open_ = F.when(rate > 0, F.col("tokens")).otherwise(0)
+        sums = table.agg(
+            F.sum("tokens"), *(F.sum(F.col("tokens") * p[i] * rate) for i in range(k)),
+            *(F.sum(open_ * p[i] * p[j]) for i in range(k) for j in range(k)),
+        ).first()
+        if not sums[0]:
+            return table.withColumn("rate", F.lit(1.0))
+        if total is None:
+            total = float(sums[0])
+            wanted = wanted / wanted.sum() * total
+        left = wanted - np.array(sums[1 : k + 1])
+        missed.append(np.abs(left).max() / total)
+        if missed[-1] <= _CLOSE:
+            return table.withColumn("rate", rate)
+        if len(missed) > _PATIENCE and min(missed[-_PATIENCE:]) > 0.9 * min(missed[:-_PATIENCE]):
+            best = int(np.argmin(missed))
+            warnings.warn(f"target shares are missed by {missed[best]:.4f}: no rates bring these documents closer", stacklevel=2)
+            return table.withColumn("rate", _rate(steps[:best], p))
+        steps.append(np.linalg.pinv(np.array(sums[k + 1 :], float).reshape(k, k)) @ left)
 
 
 def labelled_domains(docs: DataFrame, labels: DataFrame, rows: int = 20_000) -> DataFrame:
