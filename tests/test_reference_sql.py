@@ -24,5 +24,5 @@ def test_small_sample(spark, sf_small, name):
 
 
 def test_every_job_has_sql_or_is_open_ended():
-    open_ended = {"hourly_unique_visitors_approx", "udf_map", "udf_rich_map", "keyed_process", "co_process"}
+    open_ended = {"hourly_unique_visitors_approx", "udf_map", "udf_rich_map", "keyed_process", "co_process", "running_fold", "reconcile_stream"}
     assert set(JOBS) - set(REFERENCE_SQL) == open_ended

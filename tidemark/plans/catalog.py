@@ -8,7 +8,7 @@ is exact.  Used by the command line and by the tests.
 
 from __future__ import annotations
 
-from tidemark.plans import journeys, shop, sensors, lateness, ads, logins, marketing, text, orders, feed, weblog, sinks, udfs, folds, streams
+from tidemark.plans import journeys, shop, sensors, lateness, ads, logins, marketing, text, orders, feed, weblog, sinks, udfs, folds, streams, shoppers
 
 JOBS = {
     "hot_items": shop.hot_items,
@@ -99,6 +99,12 @@ JOBS = {
     "flush_bounded": streams.flush_bounded,
     "running_fold": folds.running_fold,
     "window_apply": folds.window_apply,
+    "also_bought": shoppers.also_bought,
+    "linked_accounts": shoppers.linked_accounts,
+    "entry_items": shoppers.entry_items,
+    "user_retention": shoppers.user_retention,
+    "user_profile": shoppers.user_profile,
+    "hourly_levels": sensors.hourly_levels,
 }
 
 REFERENCE_SQL = {
@@ -183,4 +189,10 @@ REFERENCE_SQL = {
     "order_timeout_stream": streams.ORDER_TIMEOUT_STREAM_SQL,
     "flush_bounded": streams.FLUSH_BOUNDED_SQL,
     "window_apply": folds.WINDOW_APPLY_SQL,
+    "also_bought": shoppers.ALSO_BOUGHT_SQL,
+    "linked_accounts": shoppers.LINKED_ACCOUNTS_SQL,
+    "entry_items": shoppers.ENTRY_ITEMS_SQL,
+    "user_retention": shoppers.USER_RETENTION_SQL,
+    "user_profile": shoppers.USER_PROFILE_SQL,
+    "hourly_levels": sensors.HOURLY_LEVELS_SQL,
 }

@@ -476,3 +476,37 @@ COUNT_SLIDING_SQL = """
 WITH k AS (SELECT id, seq, row_number() OVER (PARTITION BY id ORDER BY seq) AS k FROM sensor_readings)
 SELECT id, seq AS last_seq, least(k, 3)::BIGINT AS count FROM k WHERE k % 2 = 0
 """
+
+
+def hourly_levels(spark: SparkSession, base: str) -> DataFrame:
+    """Each sensor's mean level per hour, weighted by how long every level held.
+
+    A level holds until the next reading, however far off, so it is dealt out to
+    all hours up to there.
+    """
+    use_utc(spark)
+    readings = tables.sensor_readings(spark, base).where("vc IS NOT NULL")
+    levels = readings.groupBy("id", "epoch_s").agg(F.max_by("vc", "seq").alias("vc")).withColumn("back", -F.col("epoch_s"))
+    held = running(levels, ["id"], ["back"], [Agg("until", "min", F.col("epoch_s"))], inclusive=False).where("until IS NOT NULL")
+    hour = F.explode(F.sequence(F.floor(F.col("epoch_s") / 3600), F.floor((F.col("until") - 1) / 3600)))
+    dealt = held.withColumn("hour", hour).withColumn(
+        "seconds", F.least("until", (F.col("hour") + 1) * 3600) - F.greatest("epoch_s", F.col("hour") * 3600)
+    )
+    return dealt.groupBy("id", "hour").agg(
+        F.sum("seconds").alias("held_s"), F.sum(F.col("vc") * F.col("seconds")).alias("total")
+    ).select("id", F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start"), "held_s", (F.col("total") / F.col("held_s")).alias("mean_level"))
+
+
+HOURLY_LEVELS_SQL = """
+WITH r AS (
+  SELECT id, epoch_s, arg_max(vc, seq) AS vc FROM sensor_readings WHERE vc IS NOT NULL GROUP BY ALL
+), h AS (
+  SELECT *, lead(epoch_s) OVER (PARTITION BY id ORDER BY epoch_s) AS until FROM r
+), x AS (
+  SELECT *, unnest(range(epoch_s // 3600, (until - 1) // 3600 + 1)) AS hour FROM h WHERE until IS NOT NULL
+), s AS (
+  SELECT id, hour, vc, least(until, (hour + 1) * 3600) - greatest(epoch_s, hour * 3600) AS n FROM x
+)
+SELECT id, make_timestamp(hour * 3600000000) AS hour_start, sum(n)::BIGINT AS held_s, sum(vc * n)::DOUBLE / sum(n) AS mean_level
+FROM s GROUP BY id, hour
+"""
