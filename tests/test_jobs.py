@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from tidemark.plans import orders, sensors, shop, streams, udfs
+from tidemark.plans import folds, orders, sensors, shop, streams, udfs
 from tidemark.sinks.tables import write_routes
 
 
@@ -62,7 +62,7 @@ def test_rich_map_laws(spark, sf_small):
 
 
 def test_co_process_matches_as_many_as_reconciliation(spark, sf_small):
-    matched = streams.co_process(spark, sf_small).where("outcome = 'matched'").count()
+    matched = folds.co_process(spark, sf_small).where("outcome = 'matched'").count()
     assert matched == orders.reconcile_matched(spark, sf_small).count()
 
 

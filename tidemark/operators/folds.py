@@ -51,6 +51,23 @@ def running_fold(df: DataFrame, key: str, order: list[str], fold: Callable[[dict
     return _walk(df, [key], order, visit, df.schema)
 
 
+def apply_to_keys(
+    df: DataFrame, key: str, order: list[str], function: Callable[[object, Iterator[dict]], Iterable[dict]], schema: StructType
+) -> DataFrame:
+    """``function`` over all rows of each key, in ``order``.
+
+    It gets the key and the rows, keeps what state it likes between them, and
+    returns zero or more rows of ``schema``.  Several inputs share that state
+    when their rows are put together first, with a column that tells them apart.
+    """
+
+    def visit(rows):
+        for value, readings in groupby(rows, key=lambda r: r[key]):
+            yield from function(value, readings)
+
+    return _walk(df, [key], order, visit, schema)
+
+
 def apply_to_windows(
     df: DataFrame, key: str, time: str, size: int, order: list[str],
     function: Callable[[object, int, int, Iterator[dict]], Iterable[dict]], schema: StructType,

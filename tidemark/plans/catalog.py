@@ -91,7 +91,7 @@ JOBS = {
     "udtf_flat_map": udfs.udtf_flat_map,
     "udaf_aggregate": udfs.udaf_aggregate,
     "keyed_process": streams.keyed_process,
-    "co_process": streams.co_process,
+    "co_process": folds.co_process,
     "rising_level_alert_stream": streams.rising_level_alert_stream,
     "login_failures_stream": streams.login_failures_stream,
     "order_timeout_stream": streams.order_timeout_stream,

@@ -1,8 +1,9 @@
 """Jobs that run a user function over a sensor's readings in order: a fold of
-two readings at a time, and a function over all readings of a window."""
+two readings at a time, and functions over all rows of a window or a key."""
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,3 +64,29 @@ SELECT id, make_timestamp(ws * 1000000) AS window_start, make_timestamp((ws + 3)
        max(rise)::BIGINT AS max_rise
 FROM r GROUP BY id, ws HAVING max(rise) IS NOT NULL
 """
+
+
+def pair_payments(tx_id: str, rows: Iterator[dict]) -> Iterator[dict]:
+    """Pays and receipts of one transaction in pairs, first in, first out, and what is left waiting at the end."""
+    waiting = {"pay": deque(), "receipt": deque()}
+    for row in rows:
+        others = waiting["receipt" if row["side"] == "pay" else "pay"]
+        if not others:
+            waiting[row["side"]].append(row)
+            continue
+        pay, receipt = (row, others.popleft()) if row["side"] == "pay" else (others.popleft(), row)
+        yield {"tx_id": tx_id, "order_id": pay["order_id"], "pay_seq": pay["seq"], "receipt_seq": receipt["seq"], "outcome": "matched"}
+    for row in waiting["pay"]:
+        yield {"tx_id": tx_id, "order_id": row["order_id"], "pay_seq": row["seq"], "receipt_seq": None, "outcome": "pay_waiting"}
+    for row in waiting["receipt"]:
+        yield {"tx_id": tx_id, "order_id": None, "pay_seq": None, "receipt_seq": row["seq"], "outcome": "receipt_waiting"}
+
+
+def co_process(spark: SparkSession, base: str) -> DataFrame:
+    """User code over pays and receipts that share state per transaction: matched pairs, and what found no partner."""
+    columns = ["tx_id", "order_id", "epoch_s", "seq", "side"]
+    pays = tables.order_events(spark, base).where("event_type = 'pay'").withColumn("side", F.lit("pay"))
+    receipts = tables.receipts(spark, base).withColumns({"side": F.lit("receipt"), "order_id": F.lit(None).cast("long")})
+    both = pays.select(columns).unionByName(receipts.select(columns)).where("tx_id != ''")
+    schema = StructType.fromDDL("tx_id string, order_id long, pay_seq long, receipt_seq long, outcome string")
+    return folds.apply_to_keys(both, "tx_id", ["epoch_s", "seq"], pair_payments, schema)
