@@ -6,7 +6,7 @@ nothing.  The results equal those of the batch jobs over the same rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -153,8 +153,8 @@ _RECONCILE_STATE = {"clock": "epoch_s long", "open": _OUTCOME}
 RECONCILED = "status string, tx_id string, order_id long, pay_ts timestamp, receipt_ts timestamp, pay_channel string"
 
 
-def match_in_order(rows: DataFrame, max_lag: int) -> DataFrame:
-    """Matches and unmatched rows of every ``tx_id``, from its pays and receipts in ``rows``.
+def match_in_order(rows: str, max_lag: int) -> Column:
+    """Matches and unmatched rows of one ``tx_id``, from the array ``rows`` of its pays and receipts.
 
     In order of event time each row takes the longest-waiting row of the other
     side that is at most ``max_lag`` seconds older, or waits itself.  ``due`` is
@@ -176,15 +176,21 @@ def match_in_order(rows: DataFrame, max_lag: int) -> DataFrame:
             ).alias("pairs"),
         )
 
-    placed = F.transform(F.array_sort("rows"), lambda r, i: F.struct(*(r[c] for c in row.names[:-1]), i.alias("place")).cast(row))
+    placed = F.transform(F.array_sort(rows), lambda r, i: F.struct(*(r[c] for c in row.names[:-1]), i.alias("place")).cast(row))
     start = F.struct(F.array().cast(T.ArrayType(row)).alias("waiting"), F.array().cast(T.ArrayType(pair)).alias("pairs"))
     alone = lambda state: F.transform(state["waiting"], lambda w: F.struct(w.alias("first"), nobody.alias("second")).cast(pair))
     outcomes = F.aggregate(placed, start, take, lambda state: F.concat(state["pairs"], alone(state)))
-    side = lambda is_pay: F.when(F.col("o.first.is_pay") == is_pay, F.col("o.first")).otherwise(F.col("o.second"))
-    return rows.select("tx_id", F.explode(outcomes).alias("o")).select("tx_id", side(True).alias("p"), side(False).alias("r"), "o").select(
-        "tx_id", "p.order_id", F.col("p.epoch_s").alias("pay_s"), F.col("r.epoch_s").alias("receipt_s"), "r.pay_channel",
-        F.when(F.col("o.second").isNull(), F.col("o.first.epoch_s") + max_lag).alias("due"),
-    )
+
+    def shown(o):
+        side = lambda is_pay: F.when(o["first"]["is_pay"] == is_pay, o["first"]).otherwise(o["second"])
+        pay, receipt = side(True), side(False)
+        return F.struct(
+            pay["order_id"].alias("order_id"), pay["epoch_s"].alias("pay_s"), receipt["epoch_s"].alias("receipt_s"),
+            receipt["pay_channel"].alias("pay_channel"),
+            F.when(o["second"].isNull(), o["first"]["epoch_s"] + max_lag).alias("due"),
+        )
+
+    return F.transform(outcomes, shown)
 
 
 def _outcomes(rows: DataFrame) -> carried_tables.Tables:
@@ -203,12 +209,13 @@ def start_reconcile(
     """Match pays and receipts on transaction id, first in, first out, within ``max_lag`` seconds of event time.
 
     A late row can change earlier matches, so the query's state keeps the rows
-    of every transaction, and all outcomes of a transaction are written anew
-    when one changes: the latest count (``read_reconciled``).  A row is given up
-    once event time passes the lag; until then it is carried.  The outputs are
+    of every transaction on disk, and all outcomes of a transaction are written
+    anew when one changes: the latest count (``read_reconciled``).  A row is given
+    up once event time passes the lag; until then it is carried.  The outputs are
     ``matched``, ``no_receipt`` and ``no_payment`` below ``output``.
     ``finish_reconcile`` gives up the rest at the end of the input.
     """
+    use_rocksdb(orders.sparkSession)
     has_tx = F.col("tx_id") != ""
     pays = orders.where((F.col("event_type") == "pay") & has_tx).select(
         "tx_id", F.struct("epoch_s", "seq", F.lit(True).alias("is_pay"), "order_id", F.lit(None).cast("string").alias("pay_channel")).alias("row")
@@ -217,20 +224,24 @@ def start_reconcile(
         "tx_id", F.struct("epoch_s", "seq", F.lit(False).alias("is_pay"), F.lit(None).cast("long").alias("order_id"), "pay_channel").alias("row")
     )
     rows = pays.unionByName(others).groupBy("tx_id").agg(F.collect_list("row").alias("rows"), F.max("row.epoch_s").alias("epoch_s"))
+    changed = rows.select("tx_id", match_in_order("rows", max_lag).alias("changed"), "epoch_s")
 
     def step(batch, carried):
         now = _clock(carried, batch)
-        changed = match_in_order(batch, max_lag)
-        waiting = carried["open"].join(batch, "tx_id", "left_anti")
-        known = changed.unionByName(waiting)
-        held = F.coalesce(F.col("due") >= now, F.lit(False))
-        ripe = changed.select("tx_id").unionByName(waiting.where(~held & F.col("due").isNotNull()).select("tx_id")).distinct()
-        still = known.where(held).select("tx_id").distinct()
-        return _outcomes(known.where(~held).join(ripe, "tx_id", "left_semi")), {
-            "clock": _at(batch.sparkSession, now), "open": known.join(still, "tx_id", "left_semi")
+        held = lambda o: F.coalesce(o["due"] >= F.lit(now), F.lit(False))
+        given_up = lambda o: ~held(o) & o["due"].isNotNull()
+        waiting = carried["open"].groupBy("tx_id").agg(
+            F.collect_list(F.struct("order_id", "pay_s", "receipt_s", "pay_channel", "due")).alias("waiting")
+        )
+        # one join that reads the batch once: Spark computes a batch's second use in a query anew, with all its state
+        known = batch.join(waiting, "tx_id", "full_outer").withColumn("outcomes", F.coalesce("changed", "waiting"))
+        ripe = known.where(F.col("changed").isNotNull() | F.exists("outcomes", given_up))
+        still = known.where(F.exists("outcomes", held))
+        return _outcomes(ripe.select("tx_id", F.inline(F.filter("outcomes", lambda o: ~held(o))))), {
+            "clock": _at(batch.sparkSession, now), "open": still.select("tx_id", F.inline("outcomes"))
         }
 
-    return carried_tables.start(rows, output, checkpoint, step, _RECONCILE_STATE, "update", trigger)
+    return carried_tables.start(changed, output, checkpoint, step, _RECONCILE_STATE, "update", trigger)
 
 
 def finish_reconcile(spark: SparkSession, output: str) -> None:
